@@ -61,7 +61,7 @@ def dataset_tag(data_dir: str) -> str:
     return f"{base}-{digest}"
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -115,7 +115,7 @@ class Catalog:
     # -- writing -------------------------------------------------------------
     def stage(self, df: DataFrame, table: str) -> str:
         """Write ``df`` to a new directory that no reader sees yet."""
-        path = f"{self.root}/data/{table}/{_new_version()}"
+        path = f"{self.root}/data/{table}/{new_version()}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -135,7 +135,7 @@ class Catalog:
             snap[table] = (old + list(paths), schema_json)
         rows = [(t, p, s) for t, (p, s) in sorted(snap.items())]
         log = self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-        log.write.mode("errorifexists").json(f"{self.root}/_log/{_new_version()}")
+        log.write.mode("errorifexists").json(f"{self.root}/_log/{new_version()}")
 
     def replace_tables(self, tables: dict[str, DataFrame]) -> dict[str, str]:
         """Write every table, then replace them all in a single commit."""
