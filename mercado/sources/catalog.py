@@ -36,6 +36,9 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
+_MARK = "~mark:"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -119,13 +122,22 @@ class Catalog:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def mark(self, key: str, snapshot: dict | None = None) -> str | None:
+        """A small value stored with the tables, such as a stream's last applied batch."""
+        snap = self.snapshot() if snapshot is None else snapshot
+        entry = snap.get(f"{_MARK}{key}")
+        return entry[0][0] if entry else None
+
     def commit(
         self,
         replace: dict[str, tuple[list[str], T.StructType]] | None = None,
         append: dict[str, list[str]] | None = None,
+        marks: dict[str, str] | None = None,
     ) -> None:
-        """Make staged directories visible, all in one commit record."""
+        """Make staged directories (and marks) visible, all in one commit record."""
         snap = self.snapshot()
+        for key, value in (marks or {}).items():
+            snap[f"{_MARK}{key}"] = ([value], "{}")
         for table, (paths, schema) in (replace or {}).items():
             snap[table] = (list(paths), schema.json())
         for table, paths in (append or {}).items():
@@ -137,11 +149,26 @@ class Catalog:
         log = self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
         log.write.mode("errorifexists").json(f"{self.root}/_log/{new_version()}")
 
-    def replace_tables(self, tables: dict[str, DataFrame]) -> dict[str, str]:
-        """Write every table, then replace them all in a single commit."""
+    def replace_tables(
+        self, tables: dict[str, DataFrame], append: dict[str, DataFrame] | None = None,
+        marks: dict[str, str] | None = None,
+    ) -> dict[str, str]:
+        """Write every table, then replace (or append to) them all in a single commit.
+
+        A table appended to that does not exist yet is created.
+        """
         staged = {name: (self.stage(df, name), df.schema) for name, df in tables.items()}
-        self.commit(replace={n: ([p], s) for n, (p, s) in staged.items()})
-        return {n: p for n, (p, _) in staged.items()}
+        snap = self.snapshot()
+        extra = {name: (self.stage(df, name), df.schema) for name, df in (append or {}).items()}
+        replace = {n: ([p], s) for n, (p, s) in staged.items()}
+        appended = {}
+        for n, (p, s) in extra.items():
+            if n in snap:
+                appended[n] = [p]
+            else:
+                replace[n] = ([p], s)
+        self.commit(replace=replace, append=appended, marks=marks)
+        return {n: p for n, (p, _) in {**staged, **extra}.items()}
 
     def replace_table(self, table: str, df: DataFrame) -> DataFrame:
         self.replace_tables({table: df})
