@@ -30,3 +30,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict[str, str]]:
+    """Where a file stream over table ``name`` reads, and the reader options it needs.
+
+    A table stored as a directory of files is streamed directly. A table
+    stored as a single file is streamed from its folder, filtered by the
+    file name, since a file stream watches a folder.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, {}
+    return data_dir.rstrip("/"), {"pathGlobFilter": f"{name}.parquet"}
