@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercado.operators import analytics as A
 from mercado.plans.inputs import clean, cleans, with_clean
+from mercado.sources.catalog import catalog_for
 
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -63,6 +64,41 @@ def category_leader_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.category_leader_gap(*cleans(spark, data_dir, "sales", "products", "categories"))
 
 
+ANALYSES = {
+    "best_seller_per_top_product": lambda t: A.best_seller_per_top_product(t["sales"], t["products"], t["employees"]),
+    "best_seller_share": lambda t: A.best_seller_share(t["sales"], t["products"], t["employees"]),
+    "customer_reach": lambda t: A.customer_reach(t["sales"], t["products"], t["customers"]),
+    "category_share": lambda t: A.category_share(t["sales"], t["products"], t["categories"]),
+    "product_ranking": lambda t: A.product_ranking(t["sales"], t["products"], t["categories"]),
+    "dominant_sellers": lambda t: A.dominant_sellers(t["sales"], t["products"], t["employees"]),
+    "customer_concentration": lambda t: A.customer_concentration(t["sales"], t["products"]),
+    "category_leader_gap": lambda t: A.category_leader_gap(t["sales"], t["products"], t["categories"]),
+}
+
+
+def run_analyses(spark: SparkSession, clean_tables: dict[str, DataFrame], catalog) -> DataFrame:
+    """Run the eight analyses over stored clean tables and store each result.
+
+    ``clean_tables`` maps sales, products, ... to DataFrames; they are
+    written once so the eight queries read typed Parquet instead of parsing
+    the raw text eight times. Returns one row per analysis with its row count.
+    """
+    catalog.replace_tables({f"clean_{n}": df for n, df in clean_tables.items()})
+    snap = catalog.snapshot()
+    stored = {n: catalog.read(f"clean_{n}", snap) for n in clean_tables}
+    catalog.replace_tables({f"analysis_{n}": q(stored) for n, q in ANALYSES.items()})
+    snap = catalog.snapshot()
+    counts = [(n, catalog.read(f"analysis_{n}", snap).count()) for n in ANALYSES]
+    return spark.createDataFrame(counts, "analysis string, rows bigint")
+
+
+def run_sales_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight ranking, share and concentration analyses of ``data_dir``, stored as tables."""
+    names = ("sales", "products", "employees", "customers", "categories")
+    tables = dict(zip(names, cleans(spark, data_dir, *names)))
+    return run_analyses(spark, tables, catalog_for(spark, data_dir))
+
+
 def top_seller_for_product(spark: SparkSession, data_dir: str, product_id: int = 103) -> DataFrame:
     return A.top_seller_for_product(clean(spark, data_dir, "sales"), product_id)
 
