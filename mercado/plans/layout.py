@@ -15,10 +15,12 @@ BY_CUSTOMER = ("product_id", "customer_id")
 def cluster_sales_layout(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Write the clean sales clustered by (product, seller) and by (product, customer).
 
-    Both copies are committed together; returns the (product, seller) copy.
+    The raw text is typed once into the stored clean sales; both copies are
+    range-partitioned from that Parquet copy (range sampling reads it again,
+    cheaply) and committed together. Returns the (product, seller) copy.
     """
-    sales = clean(spark, data_dir, "sales")
     catalog = catalog_for(spark, data_dir)
+    sales = catalog.replace_table("clean_sales", clean(spark, data_dir, "sales"))
     catalog.replace_tables(
         {
             "sales_by_product_seller": clustered(sales, list(BY_SELLER), partitions),
