@@ -11,7 +11,8 @@ the jobs the guarantees they need without a table format:
 
 The catalog lives under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (see :func:`catalog_for`). Commit records are tiny
-JSON files in ``<root>/_log``; the latest complete one is the current state.
+JSON files in ``<root>/_log``, written under a temporary name and renamed
+into place; the newest one is the current state.
 Old data directories stay until an operator removes them.
 """
 
@@ -27,13 +28,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("table", T.StringType(), False),
-        T.StructField("paths", T.ArrayType(T.StringType()), False),
-        T.StructField("schema", T.StringType(), False),
-    ]
-)
 
 
 _MARK = "~mark:"
@@ -83,15 +77,34 @@ class Catalog:
         fs, hpath = self._fs(f"{self.root}/_log")
         if not fs.exists(hpath):
             return None
-        names = sorted(
-            (s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()),
-            reverse=True,
-        )
-        for name in names:
-            done_fs, done = self._fs(f"{self.root}/_log/{name}/_SUCCESS")
-            if done_fs.exists(done):
-                return f"{self.root}/_log/{name}"
-        return None
+        names = [
+            st.getPath().getName()
+            for st in fs.listStatus(hpath)
+            if st.isFile() and st.getPath().getName().endswith(".json")
+        ]
+        return f"{self.root}/_log/{max(names)}" if names else None
+
+    def _read_text(self, path: str) -> str:
+        fs, hpath = self._fs(path)
+        stream = fs.open(hpath)
+        try:
+            data = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        finally:
+            stream.close()
+        return bytes(data).decode("utf-8")
+
+    def _write_text_atomically(self, path: str, text: str) -> None:
+        """Write to a hidden temporary name, then rename into place."""
+        folder, name = path.rsplit("/", 1)
+        fs, tmp = self._fs(f"{folder}/.{name}.tmp")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        _, final = self._fs(path)
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not commit {path}")
 
     # -- reading -------------------------------------------------------------
     def snapshot(self) -> dict[str, tuple[list[str], str]]:
@@ -99,8 +112,8 @@ class Catalog:
         latest = self._latest_commit()
         if latest is None:
             return {}
-        rows = self.spark.read.schema(_LOG_SCHEMA).json(latest).collect()
-        return {r["table"]: (list(r["paths"]), r["schema"]) for r in rows}
+        entries = json.loads(self._read_text(latest))
+        return {e["table"]: (list(e["paths"]), e["schema"]) for e in entries}
 
     def exists(self, table: str) -> bool:
         return table in self.snapshot()
@@ -145,9 +158,8 @@ class Catalog:
                 raise KeyError(f"cannot append to missing table {table!r}")
             old, schema_json = snap[table]
             snap[table] = (old + list(paths), schema_json)
-        rows = [(t, p, s) for t, (p, s) in sorted(snap.items())]
-        log = self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-        log.write.mode("errorifexists").json(f"{self.root}/_log/{new_version()}")
+        entries = [{"table": t, "paths": p, "schema": s} for t, (p, s) in sorted(snap.items())]
+        self._write_text_atomically(f"{self.root}/_log/{new_version()}.json", json.dumps(entries))
 
     def replace_tables(
         self, tables: dict[str, DataFrame], append: dict[str, DataFrame] | None = None,
