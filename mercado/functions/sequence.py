@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercado.sources.catalog import shared_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -19,6 +21,7 @@ def with_positions(df: DataFrame, order_cols: list[str], name: str = "position",
     even if a task is retried.
     """
     spark = df.sparkSession
+    shared_root(spark)  # checkpoint() writes under spark.checkpoint.dir
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order_cols)
