@@ -110,9 +110,12 @@ def build_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     one boolean per category level after the first.
     """
     products, employees, categories = cleans(spark, data_dir, "products", "employees", "categories")
-    model = FE.model_dataset(feature_sales(spark, data_dir), products, employees, categories)
+    features = FE.model_dataset(feature_sales(spark, data_dir), products, employees, categories)
     catalog = catalog_for(spark, data_dir)
-    stored = catalog.replace_table("model_dataset", model)
+    # The chain runs once into a stored table; the one-hot levels and the
+    # encoded table are then read from it.
+    stored_features = catalog.replace_table("model_features", features)
+    stored = catalog.replace_table("model_dataset", FE.encode_model(stored_features))
     write_csv(stored, f"{catalog.root}/exports/model_dataset/{new_version()}")
     return stored
 
