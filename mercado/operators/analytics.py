@@ -205,8 +205,9 @@ def _greater_counts(keys: DataFrame, rows: DataFrame, value: str, partition: lis
     """For each distinct (partition..., value) in ``keys``, how many ``rows`` rank above it.
 
     A row ranks above when its value is strictly greater, a null value
-    ranking above every number. ``keys`` is small (a top-n cut), so it is
-    broadcast into the join with ``rows``.
+    ranking above every number. ``keys`` is a top-n cut plus its ties; the
+    join strategy is left to adaptive execution, which broadcasts it when
+    its measured size allows.
     """
     k = keys.select(*partition, F.col(value).alias("_v")).distinct()
     r = rows.select(*[F.col(p).alias(f"_r_{p}") for p in partition], F.col(value).alias("_rv"))
@@ -217,8 +218,7 @@ def _greater_counts(keys: DataFrame, rows: DataFrame, value: str, partition: lis
     above = (F.col("_v").isNotNull() & F.col("_rv").isNull()) | (F.col("_rv") > F.col("_v"))
     cond = above if cond is None else cond & above
     return (
-        F.broadcast(k)
-        .join(r.withColumn("_hit", F.lit(1)), cond, "left")
+        k.join(r.withColumn("_hit", F.lit(1)), cond, "left")
         .groupBy(*partition, "_v")
         .agg(F.count("_hit").alias("_above"))
     )

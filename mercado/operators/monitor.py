@@ -21,12 +21,6 @@ from mercado.functions.sequence import with_positions
 
 MONITOR_SCHEMA = "product_id int, product_name string, total_qty bigint, checked_at timestamp_ntz"
 
-CLEAN_SALES_COLUMNS = (
-    "sales_id", "salesperson_id", "customer_id", "product_id", "quantity", "discount",
-    "total_price", "sales_date", "transaction_number",
-)
-
-
 def _ts(value: dt.datetime) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
@@ -129,26 +123,53 @@ def per_insert_hits(
 
     ``base_units`` (product_id, base_qty) are the units before these
     inserts. After each insert its product's running units are compared
-    with the threshold; a product's hit is its last qualifying insert, so a
-    later return that drops it below the threshold leaves the earlier
-    figure, as applying the inserts one by one would. The running sums are
-    a window per product over this batch only.
+    with the threshold; a product's hit is its last qualifying insert.
+
+    A product whose units after the whole batch reach the threshold is hit
+    by its last insert, so a per-product aggregate settles it. Only a
+    product that ends below the threshold but had a return in the batch can
+    have crossed it on the way; only those products' inserts are walked in
+    order with a running-sum window, so a busy product never lands whole in
+    one task unless returns pulled it back under the threshold.
     """
+    names = product_names(products)
+    summary = (
+        inserts.groupBy("product_id")
+        .agg(
+            F.sum("quantity").alias("_batch_qty"),
+            F.max(F.coalesce(F.col("quantity") < 0, F.lit(False))).alias("_has_return"),
+        )
+        .join(base_units, "product_id", "left")
+        .withColumn(
+            "_final",
+            F.coalesce(F.col("base_qty"), F.lit(0)) + F.coalesce(F.col("_batch_qty"), F.lit(0)),
+        )
+    )
+    direct = (
+        summary.where(F.col("_final") >= F.lit(threshold))
+        .join(names, "product_id")
+        .select(F.col("product_id").cast("int"), "product_name",
+                F.col("_final").cast("bigint").alias("total_qty"))
+    )
+    walk = summary.where((F.col("_final") < F.lit(threshold)) & F.col("_has_return")).select(
+        "product_id", "base_qty"
+    )
     w = Window.partitionBy("product_id").orderBy("arrived_at", "insert_id")
     running = (
         inserts.select("product_id", "arrived_at", "insert_id", "quantity")
-        .join(base_units, "product_id", "left")
+        .join(walk, "product_id")
         .withColumn(
             "_units",
             F.coalesce(F.col("base_qty"), F.lit(0))
             + F.coalesce(F.sum("quantity").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)),
         )
-        .join(product_names(products), "product_id")
         .where(F.col("_units") >= F.lit(threshold))
     )
     last = Window.partitionBy("product_id").orderBy(F.col("arrived_at").desc(), F.col("insert_id").desc())
-    return (
+    crossed = (
         running.withColumn("_rn", F.row_number().over(last))
         .where("_rn = 1")
+        .join(names, "product_id")
         .select(F.col("product_id").cast("int"), "product_name", F.col("_units").cast("bigint").alias("total_qty"))
     )
+    return direct.unionByName(crossed)

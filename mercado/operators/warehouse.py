@@ -117,7 +117,11 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """child, column, parent, n: non-null references that no parent key matches."""
+    """child, column, parent, n: non-null references that no parent key matches.
+
+    Child values are first reduced to (value, rows) so the anti join sees
+    each distinct reference once, however many rows share it.
+    """
     parts = []
     for ref in REFERENCES:
         keys = tables[ref.parent].select(F.col(ref.key).alias("_k")).where("_k IS NOT NULL").distinct()
@@ -125,10 +129,12 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
             tables[ref.child]
             .select(F.col(ref.column).alias("_k"))
             .where("_k IS NOT NULL")
+            .groupBy("_k")
+            .agg(F.count(F.lit(1)).alias("_rows"))
             .join(keys, "_k", "left_anti")
         )
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("n")).select(
+            orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n")).select(
                 F.lit(ref.child).alias("child"),
                 F.lit(ref.column).alias("column"),
                 F.lit(ref.parent).alias("parent"),

@@ -23,8 +23,8 @@ def cluster_sales_layout(spark: SparkSession, data_dir: str, partitions: int | N
     sales = catalog.replace_table("clean_sales", clean(spark, data_dir, "sales"))
     catalog.replace_tables(
         {
-            "sales_by_product_seller": clustered(sales, list(BY_SELLER), partitions),
-            "sales_by_product_customer": clustered(sales, list(BY_CUSTOMER), partitions),
+            "sales_by_product_seller": clustered(sales, list(BY_SELLER), partitions, "sales_id"),
+            "sales_by_product_customer": clustered(sales, list(BY_CUSTOMER), partitions, "sales_id"),
         }
     )
     return catalog.read("sales_by_product_seller")

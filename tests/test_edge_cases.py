@@ -136,3 +136,24 @@ def test_one_hot_levels(spark):
     assert [r.x_b for r in out.collect()] == [True, False, False]
     wide = spark.createDataFrame([(f"v{i:02d}",) for i in range(31)], "x string")
     assert FE.one_hot(wide, ["x"]).columns == ["x"]
+
+
+def test_per_insert_hits_keep_the_last_qualifying_insert(spark):
+    from mercado.operators import monitor as M
+
+    t = dt.datetime(2024, 7, 1)
+    inserts = spark.createDataFrame(
+        [
+            (1, t, 1, 10),                                  # product 1: 995 -> 1005 (hit)
+            (2, t + dt.timedelta(minutes=1), 1, -20),       # -> 985, below again
+            (3, t, 2, 10),                                  # product 2: 995 -> 1005
+            (4, t + dt.timedelta(minutes=2), 2, 5),         # -> 1010, stays above
+            (5, t, 3, None),                                # product 3: 1000 already, null units
+            (6, t, 4, 3),                                   # product 4: 100 -> 103, never crosses
+        ],
+        "insert_id bigint, arrived_at timestamp_ntz, product_id int, quantity int",
+    )
+    base = spark.createDataFrame([(1, 995), (2, 995), (3, 1000), (4, 100)], "product_id int, base_qty bigint")
+    products = spark.createDataFrame([(p, f"P{p}") for p in (1, 2, 3, 4)], "product_id int, product_name string")
+    got = {r.product_id: r.total_qty for r in M.per_insert_hits(inserts, base, products, 1000).collect()}
+    assert got == {1: 1005, 2: 1010, 3: 1000}
