@@ -21,7 +21,7 @@ LOAD_SCHEMA = "table string, rows bigint, cols int"
 
 
 def load_raw_layer(
-    spark: SparkSession, exports: dict[str, str], catalog: Catalog, multiline: bool = True
+    spark: SparkSession, exports: dict[str, str], catalog: Catalog, multiline: bool = False
 ) -> DataFrame:
     """Load ``exports`` (raw table name -> CSV path) and replace the raw tables together.
 
@@ -37,7 +37,10 @@ def load_raw_layer(
         written = spark.read.parquet(path)
         bad = ragged_records(written)
         if bad:
-            raise RaggedRecordError(f"{exports[name]}: {bad} record(s) do not match the header")
+            raise RaggedRecordError(
+                f"{exports[name]}: {bad} record(s) do not match the header"
+                + ("" if multiline else " (use multiline=True if quoted fields hold line breaks)")
+            )
         counts.append((name.removeprefix("raw_"), written.count(), len(columns)))
     catalog.commit(replace={n: ([p], text_schema(cols)) for n, (p, cols) in staged.items()})
     return spark.createDataFrame(counts, LOAD_SCHEMA)
