@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercado.functions.sizing import partitions_for
 from mercado.sources.catalog import shared_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
@@ -22,7 +23,7 @@ def with_positions(df: DataFrame, order_cols: list[str], name: str = "position",
     """
     spark = df.sparkSession
     shared_root(spark)  # checkpoint() writes under spark.checkpoint.dir
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     ranged = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercado.operators import analytics as A
-from mercado.plans.inputs import clean, cleans, with_clean
+from mercado.plans.inputs import clean, clean_sales_of_product, cleans, with_clean
 from mercado.sources.catalog import catalog_for
 
 
@@ -100,7 +100,7 @@ def run_sales_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_seller_for_product(spark: SparkSession, data_dir: str, product_id: int = 103) -> DataFrame:
-    return A.top_seller_for_product(clean(spark, data_dir, "sales"), product_id)
+    return A.top_seller_for_product(clean_sales_of_product(spark, data_dir, product_id), product_id)
 
 
 def unique_customers_for_product(

@@ -14,6 +14,19 @@ def clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return staging.clean_table(read_table(spark, data_dir, f"raw_{name}"), staging.SPECS[name])
 
 
+def clean_sales_of_product(spark: SparkSession, data_dir: str, product_id: int) -> DataFrame:
+    """Clean sales, pre-filtered on the raw text to rows that can hold ``product_id``.
+
+    Any text the integer rule turns into the id contains the id's digits
+    (padding, a sign and leading zeros only add characters), so a cheap
+    ``contains`` test drops most rows before the typing rules run; the
+    exact test on the typed id follows.
+    """
+    raw = read_table(spark, data_dir, "raw_sales")
+    raw = raw.where(F.col("ProductID").contains(str(abs(product_id))))
+    return staging.clean_table(raw, staging.SPECS["sales"])
+
+
 def cleans(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [clean(spark, data_dir, n) for n in names]
 

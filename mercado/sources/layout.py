@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from mercado.functions.sizing import partitions_for
+
 
 def clustered(
     df: DataFrame, keys: list[str], partitions: int | None = None, split_by: str | None = None
 ) -> DataFrame:
     """Range-partition and sort by ``keys``; ``split_by`` (a unique column) is added as the
     last range key so that even one very frequent key combination can span several files."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     order = list(keys) + ([split_by] if split_by else [])
     return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
