@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 DEFAULT_TARGET_BYTES = 256 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+# Catalyst reports an unknown size as (close to) the largest long.
+_UNKNOWN = 1 << 62
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of ``df`` (from file sizes and projections), if it has one."""
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
+    return None if size >= _UNKNOWN else size
 
 
 def partitions_for(df: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES,
@@ -26,4 +30,4 @@ def partitions_for(df: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES,
     size = estimated_bytes(df)
     if size is None:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(floor, -(-size // target_bytes))
+    return int(min(MAX_PARTITIONS, max(floor, -(-size // target_bytes))))
