@@ -23,6 +23,7 @@ import json
 import os
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,7 @@ def new_version() -> str:
 class Catalog:
     spark: SparkSession
     root: str
+    max_concurrent_writes: int = 4
 
     # -- file system helpers -------------------------------------------------
     def _fs(self, path: str):
@@ -167,11 +169,18 @@ class Catalog:
     ) -> dict[str, str]:
         """Write every table, then replace (or append to) them all in a single commit.
 
-        A table appended to that does not exist yet is created.
+        The writes are independent Spark jobs and are submitted together, so
+        small tables fill the cores a large one leaves idle. A table appended
+        to that does not exist yet is created.
         """
-        staged = {name: (self.stage(df, name), df.schema) for name, df in tables.items()}
+        jobs = [("replace", n, df) for n, df in tables.items()]
+        jobs += [("append", n, df) for n, df in (append or {}).items()]
+        with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), self.max_concurrent_writes))) as pool:
+            paths = list(pool.map(lambda j: self.stage(j[2], j[1]), jobs))
+        staged, extra = {}, {}
+        for (kind, name, df), path in zip(jobs, paths):
+            (staged if kind == "replace" else extra)[name] = (path, df.schema)
         snap = self.snapshot()
-        extra = {name: (self.stage(df, name), df.schema) for name, df in (append or {}).items()}
         replace = {n: ([p], s) for n, (p, s) in staged.items()}
         appended = {}
         for n, (p, s) in extra.items():
