@@ -256,6 +256,30 @@ def bad_sales(raw_sales: DataFrame, raw_products: DataFrame) -> DataFrame:
     return joined.where(cond).select(*[raw_sales[c] for c in raw_sales.columns])
 
 
+QUARANTINE_REASONS = ("unknown_product", "empty_date", "malformed_total", "any")
+
+
+def quarantine_reasons(raw_sales: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """reason, rows: raw sales caught by each quarantine rule, in one pass.
+
+    A row can meet several rules, so the reasons need not add up to
+    ``any`` (the size of the sales quarantine table).
+    """
+    joined, unmatched = _unmatched_reference(raw_sales, raw_products, "ProductID", "ProductID")
+    empty_date = F.coalesce(R.trim_spaces("SalesDate") == "", F.lit(False))
+    bad_total = F.coalesce(
+        R.trim_spaces("TotalPrice").isNotNull() & ~R.is_unsigned_decimal("TotalPrice"), F.lit(False)
+    )
+    counts = joined.agg(
+        F.count_if(unmatched).alias("unknown_product"),
+        F.count_if(empty_date).alias("empty_date"),
+        F.count_if(bad_total).alias("malformed_total"),
+        F.count_if(unmatched | empty_date | bad_total).alias("any"),
+    )
+    stack = ", ".join(f"'{r}', `{r}`" for r in QUARANTINE_REASONS)
+    return counts.selectExpr(f"stack({len(QUARANTINE_REASONS)}, {stack}) as (reason, rows)")
+
+
 def bad_products(raw_products: DataFrame, raw_categories: DataFrame) -> DataFrame:
     return quarantine(raw_products, raw_categories, PRODUCTS)
 

@@ -74,6 +74,13 @@ bad_employees = _bad_job("employees")
 bad_cities = _bad_job("cities")
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw sales each quarantine rule catches."""
+    return S.quarantine_reasons(
+        read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "raw_products")
+    )
+
+
 _STAGE_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType(), False),
@@ -124,6 +131,21 @@ WHERE p.k IS NULL
        AND NOT regexp_full_match(trim(s."TotalPrice", ' '), '{_DECIMAL_RE}'))"""
 
 
+QUARANTINE_REASONS_SQL = f"""
+WITH j AS (
+  SELECT s.*, p.k IS NULL AS unknown_product,
+         coalesce(trim(s."SalesDate", ' ') = '', false) AS empty_date,
+         coalesce(trim(s."TotalPrice", ' ') IS NOT NULL
+                  AND NOT regexp_full_match(trim(s."TotalPrice", ' '), '{_DECIMAL_RE}'), false) AS malformed_total
+  FROM raw_sales s
+  LEFT JOIN (SELECT DISTINCT "ProductID" AS k FROM raw_products WHERE "ProductID" IS NOT NULL) p
+    ON trim(s."ProductID", ' ') = p.k)
+SELECT 'unknown_product' AS reason, COUNT(*) FILTER (WHERE unknown_product) AS rows FROM j
+UNION ALL SELECT 'empty_date', COUNT(*) FILTER (WHERE empty_date) FROM j
+UNION ALL SELECT 'malformed_total', COUNT(*) FILTER (WHERE malformed_total) FROM j
+UNION ALL SELECT 'any', COUNT(*) FILTER (WHERE unknown_product OR empty_date OR malformed_total) FROM j"""
+
+
 def _bad_sql(child: str, key: str, ref: str, parent: str) -> str:
     return f"""SELECT c.* FROM {child} c
 LEFT JOIN (SELECT DISTINCT "{ref}" AS k FROM {parent} WHERE "{ref}" IS NOT NULL) p

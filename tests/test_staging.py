@@ -19,6 +19,7 @@ CASES = [
     ("bad_employees", S.bad_employees, S.BAD_EMPLOYEES_SQL),
     ("bad_cities", S.bad_cities, S.BAD_CITIES_SQL),
     ("stage_clean_and_quarantine", S.stage_clean_and_quarantine, S.STAGE_CLEAN_AND_QUARANTINE_SQL),
+    ("quarantine_reasons", S.quarantine_reasons, S.QUARANTINE_REASONS_SQL),
 ]
 
 
