@@ -15,52 +15,63 @@ from mercado.sources.catalog import catalog_for
 
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The n products with the most units sold; ties go to the smaller id."""
     return A.top_products(clean(spark, data_dir, "sales"), n)
 
 
 def best_seller_per_top_product(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For each top product, the salesperson with the most units of it, with names."""
     return A.best_seller_per_top_product(*cleans(spark, data_dir, "sales", "products", "employees"), n)
 
 
 def best_seller_share(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The best seller of each top product and that seller's percentage of its units."""
     return A.best_seller_share(*cleans(spark, data_dir, "sales", "products", "employees"), n)
 
 
 def repeat_best_sellers(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Salespeople who are the best seller of more than one top product."""
     return A.repeat_best_sellers(best_seller_per_top_product(spark, data_dir, n))
 
 
 def customer_reach(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Distinct buyers of each top product as a share of all customers in the customer table."""
     return A.customer_reach(*cleans(spark, data_dir, "sales", "products", "customers"), n)
 
 
 def customer_reach_approx(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Customer reach with HyperLogLog++ distinct counts, for very large inputs."""
     return A.customer_reach(
         *cleans(spark, data_dir, "sales", "products", "customers"), n, approx=True
     )
 
 
 def category_share(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Each top product's share of the units sold in its category."""
     return A.category_share(*cleans(spark, data_dir, "sales", "products", "categories"), n)
 
 
 def product_ranking(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The best-selling products with overall and in-category rank; ties share a rank."""
     return A.product_ranking(*cleans(spark, data_dir, "sales", "products", "categories"), n)
 
 
 def dominant_sellers(
     spark: SparkSession, data_dir: str, n: int = 5, min_pct: float = 10
 ) -> DataFrame:
+    """Salespeople holding at least ``min_pct`` percent of a top product's units."""
     return A.dominant_sellers(
         *cleans(spark, data_dir, "sales", "products", "employees"), n, min_pct
     )
 
 
 def customer_concentration(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Unit share of each top product bought by its top 10 and top 1% of buyers."""
     return A.customer_concentration(*cleans(spark, data_dir, "sales", "products"), n)
 
 
 def category_leader_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading against the second product of each category, with share and ratio."""
     return A.category_leader_gap(*cleans(spark, data_dir, "sales", "products", "categories"))
 
 
@@ -100,18 +111,21 @@ def run_sales_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_seller_for_product(spark: SparkSession, data_dir: str, product_id: int = 103) -> DataFrame:
+    """The salesperson with the most units of one product."""
     return A.top_seller_for_product(clean_sales_of_product(spark, data_dir, product_id), product_id)
 
 
 def unique_customers_for_product(
     spark: SparkSession, data_dir: str, product_id: int = 103
 ) -> DataFrame:
+    """Distinct buyers of one product over the distinct buyers of all sales."""
     return A.unique_customers_for_product(clean(spark, data_dir, "sales"), product_id)
 
 
 def unique_customers_for_product_approx(
     spark: SparkSession, data_dir: str, product_id: int = 103
 ) -> DataFrame:
+    """The one-product reach with HyperLogLog++ distinct counts."""
     return A.unique_customers_for_product(clean(spark, data_dir, "sales"), product_id, approx=True)
 
 

@@ -17,10 +17,12 @@ from mercado.sources.csv_io import write_csv
 
 
 def attach_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature sales with each sale's unit price from the product table."""
     return FE.attach_unit_price(feature_sales(spark, data_dir), clean(spark, data_dir, "products"))
 
 
 def normalize_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SalesID and the discount as a fraction (percentages rescaled when any exceeds 1)."""
     return FE.normalize_discount(feature_sales(spark, data_dir)).select("SalesID", "Discount")
 
 
@@ -29,6 +31,7 @@ def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's net price, quantity x unit price x (1 - discount): the model's target."""
     return _priced(spark, data_dir).select(
         "SalesID",
         "ProductID",
@@ -40,34 +43,41 @@ def net_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net prices flagged when outside the exact interquartile fences."""
     return FE.flag_iqr_outliers(_priced(spark, data_dir)).select("SalesID", FE.TARGET, "IsOutlier")
 
 
 def flag_iqr_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net prices flagged against fences from approximate quartiles."""
     return FE.flag_iqr_outliers(_priced(spark, data_dir), approx=True).select(
         "SalesID", FE.TARGET, "IsOutlier"
     )
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of sales flagged as net-price outliers."""
     return FE.outlier_summary(FE.flag_iqr_outliers(_priced(spark, data_dir)))
 
 
 def add_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale hour, weekday (Monday 0), weekend flag and week category of each sale."""
     return FE.add_time_features(feature_sales(spark, data_dir)).select(
         "SalesID", "SalesDate", "SaleHour", "DayOfWeek", "Weekend", "WeekCategory"
     )
 
 
 def revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue per hour of the day, the null hour included."""
     return FE.revenue_by_hour(FE.add_time_features(_priced(spark, data_dir)))
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour of the day with the highest net revenue."""
     return FE.peak_hour(FE.add_time_features(_priced(spark, data_dir)))
 
 
 def revenue_by_week_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue on weekdays against weekends."""
     return FE.revenue_by_week_category(FE.add_time_features(_priced(spark, data_dir)))
 
 
@@ -76,20 +86,24 @@ def _tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_tenure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's age at hire and years of experience at each sale."""
     return _tenure(spark, data_dir).select(
         "SalesID", "SalesPersonID", "BirthDate", "HireDate", "SalesDate", "AgeAtHire", "YearsExperience"
     )
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the tenure features."""
     return FE.describe_columns(_tenure(spark, data_dir), ["AgeAtHire", "YearsExperience"])
 
 
 def describe_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenure summary with approximate quartiles."""
     return FE.describe_columns(_tenure(spark, data_dir), ["AgeAtHire", "YearsExperience"], approx=True)
 
 
 def enrich_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's category id and name through its product."""
     products, categories = cleans(spark, data_dir, "products", "categories")
     return FE.enrich_category(feature_sales(spark, data_dir), products, categories).select(
         "SalesID", "ProductID", "CategoryID", "CategoryName"
@@ -97,6 +111,7 @@ def enrich_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's customer city, city name, country id and country name."""
     customers, cities, countries = cleans(spark, data_dir, "customers", "cities", "countries")
     return FE.enrich_geography(feature_sales(spark, data_dir), customers, cities, countries).select(
         "SalesID", "CustomerID", "CityID", "City", "CountryID", "Country"

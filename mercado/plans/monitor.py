@@ -46,6 +46,7 @@ def append_sales(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) ->
 def products_over_threshold(
     spark: SparkSession, data_dir: str, threshold: int = THRESHOLD
 ) -> DataFrame:
+    """Products the inserts touch whose all-time units reach the threshold."""
     sales, products = clean(spark, data_dir, "sales"), clean(spark, data_dir, "products")
     return M.products_over_threshold(sales, sale_inserts(spark, data_dir), products, threshold)
 

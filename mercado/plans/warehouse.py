@@ -21,14 +21,17 @@ def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or repeated primary keys in the clean tables."""
     return W.check_primary_keys(clean_tables(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls in the model's required columns of the clean tables."""
     return W.check_not_null(clean_tables(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphaned references among the clean tables."""
     return W.check_foreign_keys(clean_tables(spark, data_dir))
 
 
@@ -56,6 +59,7 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], catalog) -> DataF
 
 
 def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean tables as the model when no check fails; else the violations."""
     return publish(spark, clean_tables(spark, data_dir), catalog_for(spark, data_dir))
 
 
