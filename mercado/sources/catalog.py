@@ -191,6 +191,20 @@ class Catalog:
         self.commit(replace=replace, append=appended, marks=marks)
         return {n: p for n, (p, _) in {**staged, **extra}.items()}
 
+    def stream_checkpoint(self, name: str) -> str:
+        """The checkpoint folder of stream ``name``, kept with the tables it writes.
+
+        The location is committed as a mark, so the stream's progress and
+        the tables it has written always belong together: a catalog without
+        the mark starts the stream afresh in a new folder.
+        """
+        key = f"{name}.checkpoint"
+        location = self.mark(key)
+        if location is None:
+            location = f"{self.root}/_streams/{name}/{new_version()}"
+            self.commit(marks={key: location})
+        return location
+
     def replace_table(self, table: str, df: DataFrame) -> DataFrame:
         self.replace_tables({table: df})
         return self.read(table)

@@ -114,7 +114,7 @@ def run_monitor_stream(
         inserts.writeStream.foreachBatch(
             lambda df, bid: apply_batch(df, bid, catalog, products, threshold, name)
         )
-        .option("checkpointLocation", f"{catalog.root}/_streams/{name}")
+        .option("checkpointLocation", catalog.stream_checkpoint(name))
         .trigger(availableNow=True)
         .start()
     )

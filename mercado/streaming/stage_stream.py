@@ -52,7 +52,7 @@ def run_stage_stream(
     query = (
         reader.parquet(raw_sales_path)
         .writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, catalog, raw_products, name))
-        .option("checkpointLocation", f"{catalog.root}/_streams/{name}")
+        .option("checkpointLocation", catalog.stream_checkpoint(name))
         .trigger(availableNow=True)
         .start()
     )
