@@ -94,12 +94,13 @@ def run_analyses(spark: SparkSession, clean_tables: dict[str, DataFrame], catalo
     written once so the eight queries read typed Parquet instead of parsing
     the raw text eight times. Returns one row per analysis with its row count.
     """
-    catalog.replace_tables({f"clean_{n}": df for n, df in clean_tables.items()})
-    snap = catalog.snapshot()
-    stored = {n: catalog.read(f"clean_{n}", snap) for n in clean_tables}
-    catalog.replace_tables({f"analysis_{n}": q(stored) for n, q in ANALYSES.items()})
-    snap = catalog.snapshot()
-    counts = [(n, catalog.read(f"analysis_{n}", snap).count()) for n in ANALYSES]
+    cleaned = {f"clean_{n}": df for n, df in clean_tables.items()}
+    written = catalog.replace_tables(cleaned)
+    stored = {n: catalog.read_written(written, f"clean_{n}", df) for n, df in clean_tables.items()}
+    results = {f"analysis_{n}": q(stored) for n, q in ANALYSES.items()}
+    written = catalog.replace_tables(results)
+    counts = [(n, catalog.read_written(written, f"analysis_{n}", results[f"analysis_{n}"]).count())
+              for n in ANALYSES]
     return spark.createDataFrame(counts, "analysis string, rows bigint")
 
 

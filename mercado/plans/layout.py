@@ -21,10 +21,9 @@ def cluster_sales_layout(spark: SparkSession, data_dir: str, partitions: int | N
     """
     catalog = catalog_for(spark, data_dir)
     sales = catalog.replace_table("clean_sales", clean(spark, data_dir, "sales"))
-    catalog.replace_tables(
-        {
-            "sales_by_product_seller": clustered(sales, list(BY_SELLER), partitions, "sales_id"),
-            "sales_by_product_customer": clustered(sales, list(BY_CUSTOMER), partitions, "sales_id"),
-        }
-    )
-    return catalog.read("sales_by_product_seller")
+    copies = {
+        "sales_by_product_seller": clustered(sales, list(BY_SELLER), partitions, "sales_id"),
+        "sales_by_product_customer": clustered(sales, list(BY_CUSTOMER), partitions, "sales_id"),
+    }
+    written = catalog.replace_tables(copies)
+    return catalog.read_written(written, "sales_by_product_seller", copies["sales_by_product_seller"])

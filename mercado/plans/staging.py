@@ -97,12 +97,11 @@ def stage_tables(spark: SparkSession, raw: dict[str, DataFrame], catalog) -> Dat
     written data.
     """
     built = {**S.clean_all(raw), **S.quarantine_all(raw)}
-    catalog.replace_tables(built)
-    snap = catalog.snapshot()
+    written = catalog.replace_tables(built)
     counts = None
     for name in built:
         layer = "clean" if name.startswith("clean_") else "bad"
-        one = catalog.read(name, snap).agg(F.count(F.lit(1)).alias("rows")).select(
+        one = catalog.read_written(written, name, built[name]).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(layer).alias("layer"), "rows"
         )
         counts = one if counts is None else counts.unionByName(one)

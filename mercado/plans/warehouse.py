@@ -41,10 +41,9 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], catalog) -> DataF
     if found:
         return spark.createDataFrame(found, W.VIOLATION_SCHEMA)
     model = {f"model_{t}": W.model_table(t, tables[t]) for t in W.LOAD_ORDER}
-    catalog.replace_tables(model)
-    snap = catalog.snapshot()
+    written = catalog.replace_tables(model)
     counts = [
-        catalog.read(name, snap).agg(F.count(F.lit(1)).alias("n")).select(
+        catalog.read_written(written, name, model[name]).agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(name.removeprefix("model_")).alias("table"),
             F.lit("published").alias("check"),
             F.lit(None).cast("string").alias("column"),

@@ -205,9 +205,14 @@ class Catalog:
             self.commit(marks={key: location})
         return location
 
+    def read_written(self, written: dict[str, str], table: str, like: DataFrame) -> DataFrame:
+        """Read back a directory this job just wrote, with the schema of ``like``."""
+        return self.spark.read.schema(like.schema).parquet(written[table])
+
     def replace_table(self, table: str, df: DataFrame) -> DataFrame:
-        self.replace_tables({table: df})
-        return self.read(table)
+        """Write ``df`` as the new version of ``table`` and return it as written."""
+        written = self.replace_tables({table: df})
+        return self.read_written(written, table, df)
 
 
 def catalog_for(spark: SparkSession, data_dir: str, area: str = "warehouse") -> Catalog:
