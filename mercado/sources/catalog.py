@@ -37,17 +37,21 @@ _MARK = "~mark:"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session; callers that run without a cluster
-    (tests, local runs) set it themselves before calling.
+    The setting is read from the session. Where it is unset, the folder
+    given to ``SparkContext.setCheckpointDir`` is used (Spark keeps each
+    context's checkpoints in a subfolder of it). Lineage checkpoints are
+    pointed at the same folder if nothing else was.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if not root and context_dir:
+        root = context_dir.rstrip("/").rsplit("/", 1)[0]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

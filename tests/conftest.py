@@ -21,8 +21,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="mercado-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mercado-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
