@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from mercado.operators import warehouse as W
 from mercado.plans import warehouse as P
