@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercado.operators import features as FE
-from mercado.plans.inputs import clean, cleans, feature_sales, with_clean
+from mercado.plans.inputs import as_feature_sales, clean, cleans, feature_sales, with_clean
 from mercado.sources.catalog import catalog_for, new_version
 from mercado.sources.csv_io import write_csv
 
@@ -125,8 +125,11 @@ def build_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     one boolean per category level after the first.
     """
     products, employees, categories = cleans(spark, data_dir, "products", "employees", "categories")
-    features = FE.model_dataset(feature_sales(spark, data_dir), products, employees, categories)
     catalog = catalog_for(spark, data_dir)
+    # The raw text is typed once into the stored clean sales: the chain's
+    # global passes (largest discount, quartiles) then read Parquet columns.
+    sales = as_feature_sales(catalog.replace_table("clean_sales", clean(spark, data_dir, "sales")))
+    features = FE.model_dataset(sales, products, employees, categories)
     # The chain runs once into a stored table; the one-hot levels and the
     # encoded table are then read from it.
     stored_features = catalog.replace_table("model_features", features)

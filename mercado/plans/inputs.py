@@ -49,12 +49,16 @@ FEATURE_NAMES = {
 }
 
 
-def feature_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_feature_sales(sales: DataFrame) -> DataFrame:
     """Clean sales under the export's column names, as the feature work expects."""
-    sales = clean(spark, data_dir, "sales")
     return sales.select(*[F.col(c).alias(n) for c, n in FEATURE_NAMES.items()])
 
 
+def feature_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales of ``data_dir`` under the export's column names."""
+    return as_feature_sales(clean(spark, data_dir, "sales"))
+
+
 # Reference SQL (DuckDB dialect) for the clean tables, over the raw tables
 # registered as views under their own names. Tests compare the Spark jobs
 # with queries built on these.
