@@ -8,6 +8,7 @@ columns the question reads) and answers one question from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercado.operators import analytics as A
 from mercado.plans.inputs import clean, clean_sales_of_product, cleans, with_clean
@@ -99,9 +100,13 @@ def run_analyses(spark: SparkSession, clean_tables: dict[str, DataFrame], catalo
     stored = {n: catalog.read_written(written, f"clean_{n}", df) for n, df in clean_tables.items()}
     results = {f"analysis_{n}": q(stored) for n, q in ANALYSES.items()}
     written = catalog.replace_tables(results)
-    counts = [(n, catalog.read_written(written, f"analysis_{n}", results[f"analysis_{n}"]).count())
-              for n in ANALYSES]
-    return spark.createDataFrame(counts, "analysis string, rows bigint")
+    counts = None
+    for n in ANALYSES:
+        one = catalog.read_written(written, f"analysis_{n}", results[f"analysis_{n}"]).agg(
+            F.count(F.lit(1)).alias("rows")
+        ).select(F.lit(n).alias("analysis"), "rows")
+        counts = one if counts is None else counts.unionByName(one)
+    return spark.createDataFrame(counts.collect(), "analysis string, rows bigint")
 
 
 def run_sales_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
