@@ -149,16 +149,15 @@ def customer_reach(
         (lambda c: F.approx_count_distinct(c, 0.01)) if approx else (lambda c: F.count_distinct(c))
     )
     reach = buyers_of.groupBy("product_id").agg(distinct("customer_id").alias("unique_customers"))
-    total = customers.agg(distinct("customer_id").alias("total_customers"))
+    total = customers.agg(distinct("customer_id")).scalar()
     return (
         top.join(reach, "product_id", "left")
-        .crossJoin(F.broadcast(total))
         .select(
             "product_id",
             "product_name",
             "total_qty",
             F.coalesce("unique_customers", F.lit(0)).cast("bigint").alias("unique_customers"),
-            F.col("total_customers").cast("bigint").alias("total_customers"),
+            total.cast("bigint").alias("total_customers"),
         )
         .withColumn("pct", R.share_double("unique_customers", "total_customers"))
         .orderBy(_desc("total_qty"), _asc("product_id"), _asc("product_name"))
@@ -237,21 +236,20 @@ def product_ranking(
     rows = _category_product_units(sales, products, categories).withColumnRenamed(
         "product_qty", "qty"
     )
-    cutoff = rows.orderBy(_desc("qty")).limit(n).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("qty").alias("_min_qty"),
-        F.max(F.col("qty").isNull().cast("int")).alias("_has_null"),
-        F.min(F.col("qty").isNull().cast("int")).alias("_all_null"),
-    )
+    # The n-th best value, from a distributed top-n, as a scalar subquery.
+    cut = rows.orderBy(_desc("qty")).limit(n).agg(
+        F.struct(
+            F.min("qty").alias("min_qty"),
+            F.min(F.col("qty").isNull().cast("int")).alias("all_null"),
+        )
+    ).scalar()
     # A row is kept when fewer than n rows rank strictly above it: with the
     # n-th best value as the cut, that is every row at least as good.
     keep = (
-        F.when(F.col("_all_null") == 1, F.col("qty").isNull())
-        .otherwise(F.col("qty").isNull() | (F.col("qty") >= F.col("_min_qty")))
-    )
-    kept = rows.crossJoin(F.broadcast(cutoff)).where(keep).drop(
-        "_n", "_min_qty", "_has_null", "_all_null"
+        F.when(cut["all_null"] == 1, F.col("qty").isNull())
+        .otherwise(F.col("qty").isNull() | (F.col("qty") >= cut["min_qty"]))
     )
+    kept = rows.where(keep)
     overall = Window.orderBy(_desc("qty"))
     kept = kept.withColumn("overall_rank", F.rank().over(overall))
     above = _greater_counts(kept, rows, "qty", ["category_id"]).select(

@@ -32,10 +32,11 @@ def append_sales(history: DataFrame, new_rows: DataFrame, now: dt.datetime) -> D
     numbered 1, 2, 3, ... in order of (arrived_at, insert_id) and stamped
     with ``now``. Returns only the new rows; the caller appends them.
     """
-    base = history.agg(F.coalesce(F.max("sales_id"), F.lit(0)).cast("bigint").alias("_base"))
+    # The largest history id, as an uncorrelated scalar subquery.
+    base = history.agg(F.coalesce(F.max("sales_id"), F.lit(0)).cast("bigint")).scalar()
     numbered = with_positions(new_rows, ["arrived_at", "insert_id"], "_pos")
-    return numbered.crossJoin(F.broadcast(base)).select(
-        (F.col("_base") + F.col("_pos")).cast("bigint").alias("sales_id"),
+    return numbered.select(
+        (base + F.col("_pos")).cast("bigint").alias("sales_id"),
         F.col("salesperson_id").cast("int"),
         F.col("customer_id").cast("int"),
         F.col("product_id").cast("int"),
