@@ -204,9 +204,9 @@ def _greater_counts(keys: DataFrame, rows: DataFrame, value: str, partition: lis
     """For each distinct (partition..., value) in ``keys``, how many ``rows`` rank above it.
 
     A row ranks above when its value is strictly greater, a null value
-    ranking above every number. ``keys`` is a top-n cut plus its ties; the
-    join strategy is left to adaptive execution, which broadcasts it when
-    its measured size allows.
+    ranking above every number. ``keys`` is a top-n cut plus its ties: the
+    inner join lets adaptive execution broadcast it against ``rows``, and a
+    final left join gives keys with nothing above them a count of 0.
     """
     k = keys.select(*partition, F.col(value).alias("_v")).distinct()
     r = rows.select(*[F.col(p).alias(f"_r_{p}") for p in partition], F.col(value).alias("_rv"))
@@ -216,11 +216,14 @@ def _greater_counts(keys: DataFrame, rows: DataFrame, value: str, partition: lis
         cond = eq if cond is None else cond & eq
     above = (F.col("_v").isNotNull() & F.col("_rv").isNull()) | (F.col("_rv") > F.col("_v"))
     cond = above if cond is None else cond & above
-    return (
-        k.join(r.withColumn("_hit", F.lit(1)), cond, "left")
-        .groupBy(*partition, "_v")
-        .agg(F.count("_hit").alias("_above"))
+    counted = r.join(k, cond, "inner").groupBy(*partition, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    keyed = [F.col(p) for p in partition]
+    joined = k.join(
+        counted.select(*[F.col(p).alias(f"_c_{p}") for p in partition], F.col("_v").alias("_cv"), "_n"),
+        [F.col(p) == F.col(f"_c_{p}") for p in partition] + [F.col("_v").eqNullSafe(F.col("_cv"))],
+        "left",
     )
+    return joined.select(*keyed, "_v", F.coalesce("_n", F.lit(0)).alias("_above"))
 
 
 def product_ranking(
