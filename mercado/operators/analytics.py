@@ -3,9 +3,9 @@
 Inputs are the clean tables. Units are ``sum(quantity)``. Every query first
 reduces the sales fact to per-key totals (partial aggregation happens before
 the shuffle, so a hot product costs no more than a cold one) and only then
-joins the dimensions. Top-n lists are at most ``n`` rows and are broadcast
-into semi joins; that is the only explicit broadcast, and its size is the
-parameter ``n``.
+joins the dimensions. Explicit broadcasts are bounded by the parameter
+``n``: the top-n list fed into semi joins and the per-top-product buyer
+statistics. Global facts (a total count, a top-n cut) are scalar subqueries.
 
 Ordering follows SQL: descending sorts put nulls first, ascending sorts put
 them last. Where the question leaves ties open, the smaller id wins.
@@ -234,7 +234,8 @@ def product_ranking(
     The cut is found with a distributed top-n, so only the kept rows (the
     top ``n`` plus ties) are ever ranked together. Their category rank is
     one plus the number of products in the category with more units, found
-    by joining the kept rows (broadcast) against every product total.
+    by joining the kept rows (small enough to broadcast) against every
+    product total.
     """
     rows = _category_product_units(sales, products, categories).withColumnRenamed(
         "product_qty", "qty"
