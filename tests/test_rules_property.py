@@ -41,3 +41,22 @@ def test_int_and_num_rules(spark, values):
         assert r.i == _int_rule(v), v
         want = _num_rule(v)
         assert (r.n is None and want is None) or (r.n is not None and want is not None and Decimal(r.n) == want), v
+
+
+FIELDS = st.text(st.sampled_from(list('ab ,;"\n\r\té')), max_size=6)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(FIELDS, min_size=1, max_size=4), min_size=1, max_size=8), st.sampled_from([",", ";"]))
+def test_split_records_round_trip(rows, delimiter):
+    import csv
+    import io
+
+    from mercado.sources.landing import split_records
+
+    buf = io.StringIO(newline="")
+    csv.writer(buf, delimiter=delimiter, lineterminator="\r\n").writerows(rows)
+    expected = [r for r in rows]
+    got = split_records(buf.getvalue(), delimiter)
+    # A record written as one empty field reads back as [""], as csv would.
+    assert got == [r if r != [] else [""] for r in expected]
