@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercado.llm import line_dedup, near_dedup, quality_rules
+from mercado.llm import line_dedup, mixing, near_dedup, quality_rules, sharding
 from mercado.llm.tables import documents
 
 
@@ -23,3 +23,16 @@ def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the class of its copies and near copies (the smallest id among them)."""
     return near_dedup.duplicate_classes(documents(spark, data_dir))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes of each document so that sources meet their targets."""
+    return mixing.mixture(documents(spark, data_dir))
+
+
+def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Each document's shard and its position there, for shards of nearly equal bytes."""
+    return sharding.sharded(documents(spark, data_dir), shards).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "version",
+    )

@@ -8,10 +8,10 @@ coordinate is its value; two documents agree there with the probability of
 their (weighted) Jaccard similarity. Only as many darts are thrown as the
 coordinates need, however long the document is.
 
-Bands of coordinates bring candidates together. Inside a band's bucket
-candidates are first compared with one hub, which settles large groups with
-one comparison per document; only buckets that still hold several classes have
-their remaining pairs compared. Every comparison is exact, on the sets of runs.
+Bands of coordinates bring candidates together. Inside a band's bucket they
+are first compared with one hub, which settles large groups with one
+comparison per document. Texts of buckets that still hold several classes are
+then paired by their rarest runs. Every comparison is exact, on the sets of runs.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ RUN = 5
 BANDS, BAND_SIZE = 26, 5
 SIMILARITY = 0.8
 EMPTY = np.uint64(1)
-HUB_ROUNDS = 6
-PAIRS_PER_ROW = 4
 
 
 def word_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,6 +168,43 @@ def _alike(a: str, b: str, similarity: float):
     return F.least(a, b) >= similarity * F.greatest(a, b)
 
 
+def hub_pairs(buckets: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): one text of each bucket with all its others, a pair per text however large the bucket."""
+    hubs = buckets.groupBy("band").agg(F.min(F.struct("doc", "size")).alias("h")).select("band", "h.*")
+    return (
+        hubs.alias("x").join(buckets.alias("y"), "band")
+        .where((F.col("x.doc") != F.col("y.doc")) & _alike("x.size", "y.size", similarity))
+        .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+    )
+
+
+def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): all pairs of differently labelled ``texts`` (doc_id, runs, label) that can be similar.
+
+    Of two similar sets, the rarest runs of each (one more than may be missing
+    from the other) always have one in common. Texts that share nothing but a
+    widespread passage therefore never meet, and no pair is lost. Runs that no
+    differently labelled text has count against a pair before it is compared.
+    """
+    runs = texts.select("doc_id", "label", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    known = runs.groupBy("run").agg(F.count("*").alias("n"), (F.min("label") != F.max("label")).alias("mixed"))
+    rarest = F.slice(F.sort_array("runs"), 1, F.col("size") - F.ceil(similarity * F.col("size")).cast("int") + 1)
+    own = F.count(F.when(~F.col("mixed"), 1)).alias("own")
+    shared = (
+        runs.join(known, "run").groupBy("doc_id", "label", "size")
+        .agg(F.collect_list(F.struct("n", "run", "mixed")).alias("runs"), own)
+        .withColumn("common", F.col("size") - F.col("own"))
+        .where(F.col("common") >= similarity * F.col("size"))
+        .select("doc_id", "label", "own", "common", F.explode(rarest).alias("r"))
+        .where("r.mixed").select("doc_id", "label", "own", "common", "r.run")
+    )
+    possible = F.least("x.common", "y.common") >= similarity * (F.col("x.own") + F.col("y.own") + F.greatest("x.common", "y.common"))
+    return (
+        shared.alias("x").join(shared.alias("y"), F.expr("x.run = y.run and x.doc_id < y.doc_id and x.label != y.label") & possible)
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    )
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for every document: those linked through similar texts share the smallest id.
 
@@ -190,30 +225,17 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     members = slots.select(F.col("doc").alias("doc_id")).distinct()
     sets = stored(run_sets(docs.join(members, "doc_id", "left_semi")), "runs")
 
-    labels, links = slots.select(F.col("doc").alias("node"), F.col("doc").alias("label")).distinct(), None
-    for turn in range(HUB_ROUNDS + 1):
-        placed = stored(slots.join(labels.withColumnRenamed("node", "doc"), "doc"), "placed")
-        split = placed.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band").agg(
-            F.count("*").alias("labels"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")
-        ).where("labels > 1")
-        left = split.agg(F.sum("pairs")).first()[0]
-        if not left:
-            break
-        placed = placed.join(split.select("band"), "band", "left_semi")
-        last = turn == HUB_ROUNDS or left <= PAIRS_PER_ROW * texts.count()
-        if last:
-            pairs = placed.alias("x").join(placed.alias("y"), F.expr("x.band = y.band and x.doc < y.doc and x.label != y.label"))
-        else:
-            hubs = placed.groupBy("band").agg(F.min_by(F.struct("doc", "size", "label"), F.xxhash64("doc", F.lit(turn))).alias("h"))
-            hubs = hubs.select("band", "h.*")
-            pairs = hubs.alias("x").join(placed.alias("y"), F.expr("x.band = y.band and x.doc != y.doc and x.label != y.label"))
-        pairs = pairs.where(_alike("x.size", "y.size", similarity)).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
-        found = similar(pairs, sets, similarity)
-        links = stored(found if links is None else links.union(found), "similar")
-        linked = components(links)
-        labels = labels.select("node").join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
-        if last:
-            break
+    links = stored(similar(hub_pairs(slots, similarity), sets, similarity), "similar")
+    labelled = members.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = stored(labelled.select("doc_id", F.coalesce("label", "doc_id").alias("label")), "labels")
+    mixed = (
+        slots.join(labelled.withColumnRenamed("doc_id", "doc"), "doc")
+        .groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
+    )
+    open_texts = slots.join(mixed, "band", "left_semi").select(F.col("doc").alias("doc_id")).distinct()
+    rest = sets.join(open_texts, "doc_id", "left_semi").join(labelled, "doc_id")
+    links = links.union(similar(rare_run_pairs(rest, similarity), sets, similarity))
+    labels = components(links)
     classes = texts.select("key", "mark", "first").join(labels.withColumnRenamed("node", "first"), "first", "left")
     classes = classes.select("key", "mark", F.coalesce("label", "first").alias("class_id"))
     return signed.select("doc_id", "key", "mark").join(classes, ["key", "mark"]).select("doc_id", "class_id")
