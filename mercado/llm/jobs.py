@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercado.llm import line_dedup, mixing, near_dedup, quality_rules, sharding
+from mercado.llm import (
+    fingerprints, line_dedup, mixing, near_dedup, quality_model, quality_rules, segmentation, sharding,
+)
 from mercado.llm.tables import documents
+from mercado.sources.tables import read_table
 
 
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +39,18 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "version",
     )
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids and its next best segmentations."""
+    return segmentation.encoded(documents(spark, data_dir))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how alike an edited copy's and the next document's are."""
+    return fingerprints.fingerprinted(documents(spark, data_dir))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learned from the labelled ones."""
+    return quality_model.scored(documents(spark, data_dir), read_table(spark, data_dir, "labels"))

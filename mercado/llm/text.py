@@ -116,10 +116,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
 
     ``seed`` 0 and 1 give independent hashes; both together tell any two texts apart.
     """
-    n = len(data) + 1
-    sums = np.zeros(n, np.uint64)
-    np.cumsum(_BYTE[seed][data] * _powers("up", _BASE, n)[:-1], out=sums[1:])
-    down = _powers("down", pow(_BASE, -1, 1 << 64), n)
+    return sum_hashes(running_sums(data, seed), starts, ends)
+
+
+def running_sums(data: np.ndarray, seed: int = 0) -> np.ndarray:
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[seed][data] * _powers("up", _BASE, len(sums))[:-1], out=sums[1:])
+    return sums
+
+
+def sum_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of a text whose running sums are known."""
+    down = _powers("down", pow(_BASE, -1, 1 << 64), len(sums))
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
