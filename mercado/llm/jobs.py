@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mercado.llm import (
     fingerprints, line_dedup, mixing, near_dedup, quality_model, quality_rules, segmentation, sharding,
+    substring_dedup,
 )
 from mercado.llm.tables import documents
 from mercado.sources.tables import read_table
@@ -54,3 +55,9 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality, learned from the labelled ones."""
     return quality_model.scored(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier ones already have, and the hash of what stays."""
+    left = substring_dedup.without_repeats(documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mercado.llm.text import pieces, rows_of, running_sums, span_hashes, sum_hashes, text_bytes
+from mercado.llm.text import pieces, ranges, rows_of, running_sums, span_hashes, sum_hashes, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 BYTE_COST = 10.0
@@ -186,12 +186,6 @@ def viterbi(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, table: Piec
     return ids[by], np.bincount(segment, minlength=n), *totals
 
 
-def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The indices start, start + 1, ... of every range, one after another."""
-    ends = np.cumsum(counts)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
-
-
 def encode_batch(texts: pa.Array, vocabulary: Vocabulary, table: PieceTable, n_best: int):
     """Per text: ids, score, and the other segmentations among the ``n_best`` as changes to the ids."""
     raw, ends = text_bytes(texts)

@@ -131,6 +131,15 @@ def sum_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def every_hash(data: np.ndarray, size: int) -> np.ndarray:
+    """``span_hashes`` of the ``size`` bytes from every position that has as many."""
+    n = len(data) - size + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    sums = running_sums(data)
+    return mix((sums[size:] - sums[:-size]) * _powers("down", pow(_BASE, -1, 1 << 64), n) + np.uint64(size))
+
+
 def windows(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``size`` neighbouring items of one row, and where each window starts."""
     n = len(hashes) - size + 1
@@ -141,3 +150,14 @@ def windows(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray
         total = total * np.uint64(_BASE) + hashes[k : k + n]
     at = np.flatnonzero(rows[:n] == rows[size - 1 :])
     return mix(total[at]), at
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The indices start, start + 1, ... of every range, one after another."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
+
+
+def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """A list column over ``values``; ``ends`` starts with 0."""
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
