@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercado.llm import (
-    fingerprints, line_dedup, mixing, near_dedup, quality_model, quality_rules, segmentation, sharding,
+    fingerprints, line_dedup, lm_scoring, mixing, near_dedup, quality_model, quality_rules, segmentation, sharding,
     substring_dedup,
 )
 from mercado.llm.tables import documents
@@ -61,3 +61,10 @@ def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document earlier ones already have, and the hash of what stays."""
     left = substring_dedup.without_repeats(documents(spark, data_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a language model of six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = lm_scoring.scored(documents(spark, data_dir), held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
