@@ -177,8 +177,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = docs.where("doc_id is not null")
     parts = shared_parts(known, shards)
-    candidates = docs.join(parts, F.expr("doc_id = of")).select("doc_id", "text", "parts")
-    marked = docs.join(repeats(candidates, shards), F.expr("doc_id = of"), "left").select("doc_id", "text", "spans")
+    candidates = known.join(parts, F.expr("doc_id = of")).select("doc_id", "text", "parts")
+    marked = known.join(repeats(candidates, shards), F.expr("doc_id = of"), "left").select("doc_id", "text", "spans")
+    marked = marked.union(docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<long>")))
 
     def remove(batches):
         for piece in pieces(batches):
