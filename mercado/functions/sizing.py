@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 DEFAULT_TARGET_BYTES = 256 * 1024 * 1024
-MAX_PARTITIONS = 200_000
 # Catalyst reports an unknown size as (close to) the largest long.
 _UNKNOWN = 1 << 62
 
@@ -30,4 +29,4 @@ def partitions_for(df: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES,
     size = estimated_bytes(df)
     if size is None:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return int(min(MAX_PARTITIONS, max(floor, -(-size // target_bytes))))
+    return int(max(floor, -(-size // target_bytes)))

@@ -169,7 +169,8 @@ def model_table(table: str, clean: DataFrame) -> DataFrame:
         col = F.col(c.clean)
         target = MODEL_TYPES.get((table, c.clean))
         if target:
-            # A value that does not fit fails the write instead of turning null.
-            col = col.cast(target)
+            fitting = col.try_cast(target)
+            misfit = F.concat(F.lit(f"{table}.{c.clean} does not fit {target}: "), col.cast("string"))
+            col = F.when(col.isNotNull() & fitting.isNull(), F.raise_error(misfit).cast(target)).otherwise(fitting)
         cols.append(col.alias(c.raw))
     return clean.select(*cols)

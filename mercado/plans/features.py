@@ -130,10 +130,7 @@ def build_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     # global passes (largest discount, quartiles) then read Parquet columns.
     sales = as_feature_sales(catalog.replace_table("clean_sales", clean(spark, data_dir, "sales")))
     features = FE.model_dataset(sales, products, employees, categories)
-    # The chain runs once into a stored table; the one-hot levels and the
-    # encoded table are then read from it.
-    stored_features = catalog.replace_table("model_features", features)
-    stored = catalog.replace_table("model_dataset", FE.encode_model(stored_features))
+    stored = catalog.replace_table("model_dataset", FE.encode_model(features, categories))
     write_csv(stored, f"{catalog.root}/exports/model_dataset/{new_version()}")
     return stored
 

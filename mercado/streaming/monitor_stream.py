@@ -75,7 +75,7 @@ def apply_batch(
         hits = M.per_insert_hits(batch, base, products, threshold)
         monitor = _table_or_empty(spark, catalog, name, M.MONITOR_SCHEMA, snap)
         new_monitor = M.upsert_monitor(monitor, hits, stamp)
-        added = batch.groupBy("product_id").agg(F.sum("quantity").alias("_q"))
+        added = batch.where("product_id is not null").groupBy("product_id").agg(F.sum("quantity").alias("_q"))
         new_units = stream_units.join(added, "product_id", "full_outer").select(
             F.col("product_id").cast("int"),
             (F.coalesce("stream_qty", F.lit(0)) + F.coalesce("_q", F.lit(0))).cast("bigint").alias("stream_qty"),

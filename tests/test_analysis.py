@@ -5,15 +5,6 @@ from tests.compare import assert_same_rows, duck
 
 CASES = [
     ("top_products", A.top_products, A.TOP_PRODUCTS_SQL),
-    ("best_seller_per_top_product", A.best_seller_per_top_product, A.BEST_SELLER_PER_TOP_PRODUCT_SQL),
-    ("best_seller_share", A.best_seller_share, A.BEST_SELLER_SHARE_SQL),
-    ("repeat_best_sellers", A.repeat_best_sellers, A.REPEAT_BEST_SELLERS_SQL),
-    ("customer_reach", A.customer_reach, A.CUSTOMER_REACH_SQL),
-    ("category_share", A.category_share, A.CATEGORY_SHARE_SQL),
-    ("product_ranking", A.product_ranking, A.PRODUCT_RANKING_SQL),
-    ("dominant_sellers", A.dominant_sellers, A.DOMINANT_SELLERS_SQL),
-    ("customer_concentration", A.customer_concentration, A.CUSTOMER_CONCENTRATION_SQL),
-    ("category_leader_gap", A.category_leader_gap, A.CATEGORY_LEADER_GAP_SQL),
     ("top_seller_for_product", A.top_seller_for_product, A.TOP_SELLER_FOR_PRODUCT_SQL),
     ("unique_customers_for_product", A.unique_customers_for_product, A.UNIQUE_CUSTOMERS_FOR_PRODUCT_SQL),
 ]

@@ -131,11 +131,13 @@ def test_time_and_tenure_features(spark):
 
 def test_one_hot_levels(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,)], "x string")
-    out = FE.one_hot(df, ["x"])
+    out = FE.one_hot(df, "x", ["b", "a"])
     assert out.columns == ["x_b"]
     assert [r.x_b for r in out.collect()] == [True, False, False]
-    wide = spark.createDataFrame([(f"v{i:02d}",) for i in range(31)], "x string")
-    assert FE.one_hot(wide, ["x"]).columns == ["x"]
+    many = [f"v{i:02d}" for i in range(31)]
+    wide = FE.one_hot(spark.createDataFrame([("v30",), ("v00",)], "x string"), "x", many)
+    assert wide.columns == [f"x_{v}" for v in many[1:]]
+    assert [sum(r) for r in wide.collect()] == [1, 0]
 
 
 def test_per_insert_hits_keep_the_last_qualifying_insert(spark):
