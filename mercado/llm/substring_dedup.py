@@ -173,7 +173,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     hence bytes. A null text is empty. Documents without an id have no place in
     the order: they stay whole and remove nothing.
     """
-    shards = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = docs.where("doc_id is not null")
     parts = shared_parts(known, shards)
