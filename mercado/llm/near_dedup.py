@@ -195,13 +195,15 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
         .agg(F.collect_list(F.struct("n", "run", "mixed")).alias("runs"), own)
         .withColumn("common", F.col("size") - F.col("own"))
         .where(F.col("common") >= similarity * F.col("size"))
-        .select("doc_id", "label", "own", "common", F.explode(rarest).alias("r"))
-        .where("r.mixed").select("doc_id", "label", "own", "common", "r.run")
+        .select("doc_id", "label", "own", "common", F.filter(rarest, lambda r: r["mixed"])["run"].alias("rare"))
+        .select("*", F.posexplode("rare").alias("at", "run")).withColumn("rarer", F.slice("rare", 1, F.col("at"))).drop("rare", "at")
     )
+    # A pair meets once, at the rarest run that both have.
+    met = "x.run = y.run and x.doc_id < y.doc_id and x.label != y.label and not arrays_overlap(x.rarer, y.rarer)"
     possible = F.least("x.common", "y.common") >= similarity * (F.col("x.own") + F.col("y.own") + F.greatest("x.common", "y.common"))
     return (
-        shared.alias("x").join(shared.alias("y"), F.expr("x.run = y.run and x.doc_id < y.doc_id and x.label != y.label") & possible)
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+        shared.alias("x").join(shared.alias("y"), F.expr(met) & possible)
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
 
 

@@ -79,6 +79,8 @@ class Vocabulary:
                 if b" " not in piece[1:] and b"\n" not in piece and piece not in self.ids:
                     self.text[i], self.ids[piece] = piece, i
                     self.score[i] = -math.log(2.0 - model.get_score(i))
+        # Multiples of a power of two add up exactly, so equally good paths tie in the search.
+        self.score = {i: round(s * 2**20) / 2**20 for i, s in self.score.items()}
         self.longest = max(map(len, self.ids))
 
     def table(self) -> PieceTable:
@@ -116,8 +118,8 @@ class Vocabulary:
         left = [0.0]
         for scores in ahead:
             left.append(left[-1] + scores[-1])
-        # (cost, order, segment, position, score so far, pieces behind)
-        queue, order, found = [(-left[-1], 0, len(segments) - 1, len(segments[-1]), 0.0, None)], 1, []
+        # (cost, order, segment, position, score so far, pieces behind); of equal costs the newest, deepest first
+        queue, order, found = [(-left[-1], 0, len(segments) - 1, len(segments[-1]), 0.0, None)], -1, []
         while queue and len(found) < n:
             _, _, k, end, score, behind = heapq.heappop(queue)
             if end == 0:
@@ -131,7 +133,7 @@ class Vocabulary:
                 k, end = k - 1, len(segments[k - 1])
             for start, i, s in self.arcs(segments[k], end):
                 heapq.heappush(queue, (-(left[k] + ahead[k][start] + score + s), order, k, start, score + s, (k, i, behind)))
-                order += 1
+                order -= 1
         return found
 
     def decode(self, ids) -> bytes:
