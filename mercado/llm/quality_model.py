@@ -52,25 +52,34 @@ def index_sums(word: np.ndarray, hashes: np.ndarray, n_words: int) -> np.ndarray
     return total.reshape(n_words, SIZE)
 
 
-def word_vectors(word: np.ndarray, hashes: np.ndarray, rows: np.ndarray, n_words: int, reach: int = 2) -> np.ndarray:
-    """Unit vectors of the words 0 to ``n_words`` - 1 (others are -1) from their neighbours in a row."""
+def context_sums(word: np.ndarray, hashes: np.ndarray, rows: np.ndarray, n_words: int, reach: int = 2) -> np.ndarray:
+    """For the words 0 to ``n_words`` - 1 (others are -1), the index vectors of their neighbours in a row."""
     total = np.zeros((n_words, SIZE))
     for k in range(1, reach + 1):
         near = rows[k:] == rows[:-k]
         for a, b in ((word[k:], hashes[:-k]), (word[:-k], hashes[k:])):
             use = near & (a >= 0)
             total += index_sums(a[use], b[use], n_words)
-    return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)
+    return total
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1, one per column."""
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).T.copy()
 
 
 class QualityModel:
     def __init__(self, texts: pa.Array, labels: np.ndarray, seed: int = 7):
-        hashes, shape, rows = tokens(*text_bytes(texts))
-        known, count = np.unique(hashes, return_counts=True)
+        batches = list(pieces([pa.RecordBatch.from_arrays([texts], ["text"])], limit=1 << 20))
+        read = [(*tokens(*text_bytes(b.column("text"))), b.num_rows) for b in batches]
+        known, count = np.unique(np.concatenate([hashes for hashes, *_ in read]), return_counts=True)
         self.words = np.append(known[count >= 5], np.uint64((1 << 64) - 1))
-        self.vectors = word_vectors(self.places(hashes), hashes, rows, len(self.words)).T.copy()
-        self.shapes = word_vectors(shape, mix(shape.astype(np.uint64)), rows, 512).T.copy()
-        x = self.pooled(hashes, shape, rows, len(labels))
+        vectors, shapes = np.zeros((len(self.words), SIZE)), np.zeros((512, SIZE))
+        for hashes, shape, rows, _ in read:
+            vectors += context_sums(self.places(hashes), hashes, rows, len(self.words))
+            shapes += context_sums(shape, mix(shape.astype(np.uint64)), rows, 512)
+        self.vectors, self.shapes = unit(vectors), unit(shapes)
+        x = np.concatenate([self.pooled(*part) for part in read])
         self.mean, self.scale = x.mean(0), x.std(0) + 1e-6
         self.train((x - self.mean) / self.scale, labels.astype(float), np.random.default_rng(seed))
 
