@@ -184,7 +184,8 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     Of two similar sets, the rarest runs of each (one more than may be missing
     from the other) always have one in common. Texts that share nothing but a
     widespread passage therefore never meet, and no pair is lost. Runs that no
-    differently labelled text has count against a pair before it is compared.
+    differently labelled text has count against a pair before it is compared,
+    and so do those rarer than the one at which the pair meets.
     """
     runs = texts.select("doc_id", "label", F.size("runs").alias("size"), F.explode("runs").alias("run"))
     known = runs.groupBy("run").agg(F.count("*").alias("n"), (F.min("label") != F.max("label")).alias("mixed"))
@@ -195,12 +196,14 @@ def rare_run_pairs(texts: DataFrame, similarity: float) -> DataFrame:
         .agg(F.collect_list(F.struct("n", "run", "mixed")).alias("runs"), own)
         .withColumn("common", F.col("size") - F.col("own"))
         .where(F.col("common") >= similarity * F.col("size"))
-        .select("doc_id", "label", "own", "common", F.filter(rarest, lambda r: r["mixed"])["run"].alias("rare"))
-        .select("*", F.posexplode("rare").alias("at", "run")).withColumn("rarer", F.slice("rare", 1, F.col("at"))).drop("rare", "at")
+        .select("doc_id", "label", "size", "common", F.filter(rarest, lambda r: r["mixed"])["run"].alias("rare"))
+        .select("*", F.posexplode("rare").alias("at", "run"))
+        .select("doc_id", "label", "size", "run", F.slice("rare", 1, F.col("at")).alias("rarer"), (F.col("common") - F.col("at")).alias("left"))
     )
     # A pair meets once, at the rarest run that both have.
     met = "x.run = y.run and x.doc_id < y.doc_id and x.label != y.label and not arrays_overlap(x.rarer, y.rarer)"
-    possible = F.least("x.common", "y.common") >= similarity * (F.col("x.own") + F.col("y.own") + F.greatest("x.common", "y.common"))
+    most = F.least("x.left", "y.left")  # runs that both can have
+    possible = most >= similarity * (F.col("x.size") + F.col("y.size") - most)
     return (
         shared.alias("x").join(shared.alias("y"), F.expr(met) & possible)
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
