@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from mercado.llm.text import every_hash, lists, mix, pieces, ranges, rows_of, text_bytes
 
 LENGTH, PART, FIRST_DEPTH = 50, 20, 13
+SHARD_BYTES = 2 << 20
 
 
 def smallest_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,12 +69,22 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, leng
             return starts, least
 
 
-def _by_shard(shard: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order that brings shards together, the shards present, and where each begins and ends."""
-    by = np.argsort(shard, kind="stable")
-    size = np.bincount(shard, minlength=n)
-    present = np.flatnonzero(size)
-    return by, present, np.concatenate([[0], np.cumsum(size[present])])
+def _by_shard(part: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings the parts of a shard together, the shards present, and where each begins and ends."""
+    shard = (part % np.uint64(shards)).astype(np.int64)
+    present, size = np.unique(shard, return_counts=True)
+    return np.argsort(shard, kind="stable"), present, np.concatenate([[0], np.cumsum(size)])
+
+
+def _short(part: np.ndarray) -> np.ndarray:
+    """Half of a part's hash, which tells parts of one shard or one document apart well enough to find candidates."""
+    return (part >> np.uint64(32)).astype(np.uint32)
+
+
+def shard_count(docs: DataFrame) -> int:
+    """Shards of about ``SHARD_BYTES`` of text, and one per shuffle partition at least."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
 
 
 def shared_parts(docs: DataFrame, shards: int) -> DataFrame:
@@ -84,9 +95,9 @@ def shared_parts(docs: DataFrame, shards: int) -> DataFrame:
             data, offsets = text_bytes(piece.column("text"))
             starts, _, part = smallest_parts(data, offsets)
             ids = piece.column("doc_id").to_numpy()[rows_of(starts, offsets)]
-            by, present, ends = _by_shard((part % np.uint64(shards)).astype(np.int64), shards)
+            by, present, ends = _by_shard(part, shards)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(present), lists(ids[by], ends), lists(part[by].view(np.int64), ends)], ["shard", "docs", "parts"]
+                [pa.array(present), lists(ids[by], ends), lists(_short(part[by]).view(np.int32), ends)], ["shard", "docs", "parts"]
             )
 
     def answer(table: pa.Table) -> pa.Table:
@@ -103,9 +114,9 @@ def shared_parts(docs: DataFrame, shards: int) -> DataFrame:
         of, count = np.unique(ids, return_counts=True)
         return pa.table({"of": of, "parts": lists(part[by], np.concatenate([[0], np.cumsum(count)]))})
 
-    asked = docs.mapInArrow(ask, "shard long, docs array<long>, parts array<long>")
+    asked = docs.mapInArrow(ask, "shard long, docs array<long>, parts array<int>")
     return (
-        asked.groupBy("shard").applyInArrow(answer, "of long, parts array<long>")
+        asked.groupBy("shard").applyInArrow(answer, "of long, parts array<int>")
         .groupBy("of").agg(F.flatten(F.collect_list("parts")).alias("parts"))
     )
 
@@ -119,19 +130,19 @@ def repeats(candidates: DataFrame, shards: int) -> DataFrame:
             starts, counts, part = smallest_parts(data, offsets)
             row = rows_of(starts, offsets)
             parts = piece.column("parts")
-            known = parts.flatten().to_numpy().view(np.uint64)
+            known = parts.flatten().to_numpy().view(np.uint32)
             known_row = np.repeat(np.arange(len(parts)), parts.value_lengths().to_numpy())
-            use = np.isin(mix(part + row.astype(np.uint64)), mix(known + known_row.astype(np.uint64)))
+            use = np.isin((row << 32) + _short(part), (known_row << 32) + known)
             starts, counts, part, row = starts[use], counts[use], part[use], row[use]
-            by, present, ends = _by_shard((part % np.uint64(shards)).astype(np.int64), shards)
+            by, present, ends = _by_shard(part, shards)
             starts, counts, row = starts[by], counts[by], row[by]
             sizes = counts + LENGTH - 1
             text = data[ranges(starts, sizes)]
             text_ends = np.concatenate([[0], np.cumsum(sizes)])[ends]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(present), lists(piece.column("doc_id").to_numpy()[row], ends), lists(starts - offsets[row], ends),
-                    lists(counts, ends), pa.array([text[a:b].tobytes() for a, b in zip(text_ends, text_ends[1:])], pa.binary()),
+                    pa.array(present), lists(piece.column("doc_id").to_numpy()[row], ends), lists((starts - offsets[row]).astype(np.int32), ends),
+                    lists(counts.astype(np.int32), ends), pa.array([text[a:b].tobytes() for a, b in zip(text_ends, text_ends[1:])], pa.binary()),
                 ],
                 ["shard", "docs", "starts", "counts", "text"],
             )
@@ -156,7 +167,7 @@ def repeats(candidates: DataFrame, shards: int) -> DataFrame:
         return pa.table({"of": docs, "spans": lists(spans, 2 * np.concatenate([[0], np.cumsum(count)]))})
 
     cuts = candidates.mapInArrow(
-        cut, "shard long, docs array<long>, starts array<long>, counts array<long>, text binary"
+        cut, "shard long, docs array<long>, starts array<int>, counts array<int>, text binary"
     )
     return (
         cuts.groupBy("shard").applyInArrow(find, "of long, spans array<long>")
@@ -173,9 +184,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     hence bytes. A null text is empty. Documents without an id have no place in
     the order: they stay whole and remove nothing.
     """
-    shards = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = docs.where("doc_id is not null")
+    shards = shard_count(known)
     parts = shared_parts(known, shards)
     candidates = known.join(parts, F.expr("doc_id = of")).select("doc_id", "text", "parts")
     marked = known.join(repeats(candidates, shards), F.expr("doc_id = of"), "left").select("doc_id", "text", "spans")
