@@ -58,8 +58,16 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], catalog) -> DataF
 
 
 def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the clean tables as the model when no check fails; else the violations."""
-    return publish(spark, clean_tables(spark, data_dir), catalog_for(spark, data_dir))
+    """Publish the clean tables as the model when no check fails; else the violations.
+
+    The tables that grow are typed once, into folders no reader sees; the checks
+    and the model then read the same stored rows.
+    """
+    catalog, tables = catalog_for(spark, data_dir), clean_tables(spark, data_dir)
+    for name in ("sales", "customers"):
+        path = catalog.stage(tables[name], f"typed_{name}")
+        tables[name] = spark.read.schema(tables[name].schema).parquet(path)
+    return publish(spark, tables, catalog)
 
 
 # ---------------------------------------------------------------------------
