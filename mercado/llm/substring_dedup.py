@@ -20,6 +20,7 @@ from mercado.llm.text import every_hash, lists, mix, pieces, ranges, rows_of, te
 
 LENGTH, PART, FIRST_DEPTH = 50, 20, 13
 SHARD_BYTES = 2 << 20
+PIECE = 4 << 20  # every piece sends a row to most shards, so few large ones
 
 
 def smallest_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,7 +92,7 @@ def shared_parts(docs: DataFrame, shards: int) -> DataFrame:
     """(of, parts): for each document, the smallest parts that other documents have as well."""
 
     def ask(batches):
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             data, offsets = text_bytes(piece.column("text"))
             starts, _, part = smallest_parts(data, offsets)
             ids = piece.column("doc_id").to_numpy()[rows_of(starts, offsets)]
@@ -125,7 +126,7 @@ def repeats(candidates: DataFrame, shards: int) -> DataFrame:
     """(of, spans): the byte ranges (start, end, start, end, ...) of each document that earlier ones have."""
 
     def cut(batches):
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             data, offsets = text_bytes(piece.column("text"))
             starts, counts, part = smallest_parts(data, offsets)
             row = rows_of(starts, offsets)

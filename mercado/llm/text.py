@@ -12,8 +12,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -45,7 +46,8 @@ def pieces(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text; a longer text is a batch of its own."""
     for batch in batches:
-        ends = text_bytes(text(batch))[1]
+        sizes = pc.fill_null(pc.binary_length(text(batch)), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         start = 0
         while start < batch.num_rows:
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
@@ -103,10 +105,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers(name: str, base: int, n: int) -> np.ndarray:
     have = _tables.get(name)
     if have is None or len(have) < n:
-        have = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
+        have = np.full(-(-(n - 1) // PIECE_BYTES) * PIECE_BYTES + 1, base, np.uint64)
         have[0] = 1
         np.cumprod(have, out=have)
-        if n <= 4 * PIECE_BYTES:  # a rare very long text does not stay in memory
+        if n <= 16 * PIECE_BYTES:  # a rare very long text does not stay in memory
             _tables[name] = have
     return have[:n]
 
