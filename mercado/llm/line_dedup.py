@@ -209,4 +209,4 @@ def _dropping(group, n_shards: int):
 
 def deduplicated(docs: DataFrame) -> DataFrame:
     """``docs`` without the shared lines: the same rows and columns, with the remaining text."""
-    return with_text(docs, without_shared_lines(docs, docs.columns))
+    return with_text(docs, without_shared_lines(docs, [c for c in docs.columns if c != "text"]))

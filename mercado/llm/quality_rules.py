@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,18 +139,22 @@ def measure(data: np.ndarray, offsets: np.ndarray, logs: np.ndarray) -> dict[str
 
 def measured(docs: DataFrame, model: Broadcast, keep: list[str]) -> DataFrame:
     """``row`` (the columns in ``keep``), ``band_lang`` and the measures of each document."""
+    inside = "text" in keep  # then the text travels once, as part of the row
+
+    def text_of(batch):
+        return pc.struct_field(batch.column("row"), "text") if inside else batch.column("text")
 
     def run(batches):
         logs = unfold(model.value)
-        for piece in pieces(batches):
-            found = measure(*text_bytes(piece.column("text")), logs)
+        for piece in pieces(batches, text_of):
+            found = measure(*text_bytes(text_of(piece)), logs)
             columns = [pa.array(v, from_pandas=True) for v in found.values()]
             yield pa.RecordBatch.from_arrays(
                 [piece.column("row"), piece.column("band_lang"), *columns], ["row", "band_lang", *found]
             )
 
     row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
-    source = docs.select(row, F.col("lang").alias("band_lang"), "text")
+    source = docs.select(row, F.col("lang").alias("band_lang"), *([] if inside else ["text"]))
     return source.mapInArrow(run, f"row {source.schema['row'].dataType.simpleString()}, band_lang string, {MEASURES}")
 
 
