@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercado.llm.tables import stored, with_text
+from mercado.llm.tables import map_texts, stored, with_text
 from mercado.llm.text import LOWER, lines, mix, pieces, per_row, span_hashes, text_bytes, words
 
 MIN_CHARS = 40
@@ -98,7 +98,7 @@ def shared_lines(docs: DataFrame) -> DataFrame:
 
     found = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     return (
-        found.mapInArrow(find, "key long, mark long, doc_id long")
+        map_texts(found, find, "key long, mark long, doc_id long")
         .groupBy("key", "mark")
         .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("documents") >= MIN_DOCUMENTS)
@@ -178,7 +178,7 @@ def without_shared_lines(docs: DataFrame, keep: list[str]) -> DataFrame:
     for number, group in enumerate(groups(shards)):
         if number:
             table = stored(table, "lines-left")  # one group's arrays in memory at a time
-        table = table.mapInArrow(_dropping(docs.sparkSession.sparkContext.broadcast(group), n_shards), schema)
+        table = map_texts(table, _dropping(docs.sparkSession.sparkContext.broadcast(group), n_shards), schema)
     return table.drop("doc_id")
 
 

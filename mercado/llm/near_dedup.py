@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercado.llm.tables import stored
+from mercado.llm.tables import map_texts, stored
 from mercado.llm.text import LOWER, mix, pieces, span_hashes, text_bytes, windows, words
 
 RUN = 5
@@ -114,8 +114,8 @@ def signatures(docs: DataFrame) -> DataFrame:
                 [piece.column("doc_id"), *content, sizes, bands], ["doc_id", "key", "mark", "size", "bands"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, key long, mark long, size long, bands array<long>"
+    return map_texts(
+        docs.select("doc_id", "text"), sign, "doc_id long, key long, mark long, size long, bands array<long>"
     )
 
 
@@ -129,7 +129,7 @@ def run_sets(docs: DataFrame) -> DataFrame:
             runs = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(run.astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), runs], ["doc_id", "runs"])
 
-    return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, runs array<int>")
+    return map_texts(docs.select("doc_id", "text"), collect, "doc_id long, runs array<int>")
 
 
 def components(edges: DataFrame) -> DataFrame:

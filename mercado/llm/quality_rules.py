@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercado.llm.tables import stored
+from mercado.llm.tables import map_texts, stored
 from mercado.llm.text import SPACE, lines, per_row, pieces, span_hashes, text_bytes, windows, words
 
 ORDER = 4
@@ -60,7 +60,7 @@ def count_ngrams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         keys = np.flatnonzero(total)
         yield pa.record_batch({"ngram": keys, "n": total[keys]})
 
-    counts = docs.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    counts = map_texts(docs.select("text"), count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
     table = counts.toArrow()  # at most 2**20 rows, one per possible n-gram
     keys, n = table["ngram"].to_numpy(), table["n"].to_numpy()
     by = np.argsort(keys)
@@ -155,7 +155,7 @@ def measured(docs: DataFrame, model: Broadcast, keep: list[str]) -> DataFrame:
 
     row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
     source = docs.select(row, F.col("lang").alias("band_lang"), *([] if inside else ["text"]))
-    return source.mapInArrow(run, f"row {source.schema['row'].dataType.simpleString()}, band_lang string, {MEASURES}")
+    return map_texts(source, run, f"row {source.schema['row'].dataType.simpleString()}, band_lang string, {MEASURES}")
 
 
 def perplexity_bands(table: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from mercado.llm.tables import map_texts
 from mercado.llm.text import pieces, ranges, rows_of, running_sums, span_hashes, sum_hashes, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -284,7 +285,7 @@ def encoded(docs: DataFrame, model_file: str | None = None, n_best: int = 4) ->
                 ["doc_id", "ids", "n_pieces", "score", "variants", "exact"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    return map_texts(docs.select("doc_id", "text"), run, SCHEMA)
 
 
 VARIANTS = pa.list_(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercado.sources.catalog import new_version, shared_root
 from mercado.sources.tables import read_table
 
+BATCH_BYTES = 8 << 20
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -24,6 +28,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(table: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``table.mapInArrow`` in batches of bounded size, however long the texts are.
+
+    Spark's own bound is 64 MB, which a task holds several times over, in
+    Spark and in Python. The bound stays set in the session,
+    as Spark reads it when the result is computed.
+    """
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return table.mapInArrow(function, schema)
+
 
 def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """``changed`` (row, text) unpacked to the columns of ``docs`` with the new text and its length."""
