@@ -5,7 +5,8 @@ Characters fall into 32 classes, so a model of order 4 has at most 2**20
 n-grams whatever the size of the corpus; it travels to the tasks as sorted
 arrays of packed n-grams with their probabilities. Each document's perplexity
 must then lie inside its language's band: text that is much harder or much
-easier to predict than most of its language is rejected.
+easier to predict than most of its language is rejected. Model and bands take
+each text once, so copies neither make a text look usual nor others unusual.
 """
 
 from __future__ import annotations
@@ -31,10 +32,12 @@ CLASS[SPACE] = 29
 CLASS[128:] = 31
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
+#: How far a band reaches beyond the quartiles at least, in log10 per byte, where most texts are alike.
+LEAST_REACH = 0.02
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "log_perplexity double"
+    "log_perplexity double, text_hash long"
 )
 
 
@@ -51,7 +54,7 @@ def character_ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The corpus's character n-grams in sorted order and how often each occurs."""
+    """The character n-grams of the corpus's different texts in sorted order and how often each occurs."""
 
     def count(batches):
         total = np.zeros(1 << (BITS * ORDER), np.int64)
@@ -60,7 +63,8 @@ def count_ngrams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         keys = np.flatnonzero(total)
         yield pa.record_batch({"ngram": keys, "n": total[keys]})
 
-    counts = map_texts(docs.select("text"), count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    texts = docs.select("text").distinct()
+    counts = map_texts(texts, count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
     table = counts.toArrow()  # at most 2**20 rows, one per possible n-gram
     keys, n = table["ngram"].to_numpy(), table["n"].to_numpy()
     by = np.argsort(keys)
@@ -134,6 +138,7 @@ def measure(data: np.ndarray, offsets: np.ndarray, logs: np.ndarray) -> dict[str
         "n_dup_lines": np.bincount(line[0][1:][again].astype(np.int64), minlength=n_rows),
         "n_repeat_words": np.bincount(row[repeated], minlength=n_rows),
         "log_perplexity": perplexity,
+        "text_hash": span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64),
     }
 
 
@@ -159,9 +164,11 @@ def measured(docs: DataFrame, model: Broadcast, keep: list[str]) -> DataFrame:
 
 
 def perplexity_bands(table: DataFrame) -> DataFrame:
-    """Per language, the quartiles of log perplexity over texts of at least 20 words."""
+    """Per language, the quartiles of log perplexity over different texts of at least 20 words."""
     return (
         table.where("n_words >= 20")
+        .groupBy("band_lang", "text_hash")
+        .agg(F.min("log_perplexity").alias("log_perplexity"))
         .groupBy("band_lang")
         .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10000).alias("q"))
         .select("band_lang", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
@@ -171,7 +178,8 @@ def perplexity_bands(table: DataFrame) -> DataFrame:
 def judged(table: DataFrame, bands: DataFrame, width: float) -> DataFrame:
     """Add ``base_failed`` and ``kept``; the band is wider for short texts, whose perplexity varies more."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    reach = width * (F.col("q3") - F.col("q1")) * (1 + 10 / F.sqrt(F.greatest("word_chars", F.lit(1))))
+    reach = F.greatest(width * (F.col("q3") - F.col("q1")), F.lit(LEAST_REACH))
+    reach = reach * (1 + 10 / F.sqrt(F.greatest("word_chars", F.lit(1))))
     inside = F.col("log_perplexity").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
         table.alias("t")
@@ -192,7 +200,7 @@ def quality_report(docs: DataFrame, width: float = 2.0) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(kneser_ney(*count_ngrams(docs)))
     table = stored(measured(docs, model, ["doc_id"]), "quality")
-    return judged(table, perplexity_bands(table), width).select("row.*", "*").drop("row", "band_lang")
+    return judged(table, perplexity_bands(table), width).select("row.*", "*").drop("row", "band_lang", "text_hash")
 
 
 def passing(docs: DataFrame, width: float = 2.0) -> DataFrame:

@@ -42,6 +42,22 @@ def test_quality_rules(docs, rows, nothing):
     assert quality_rules.quality_report(nothing).count() == 0
 
 
+# Made-up sentences of common words, in any order.
+WORDS = "the of and old river market people walked slowly home before winter came with bread fish letters for their children".split()
+
+
+def sentences(n, seed=3):
+    rng = np.random.default_rng(seed)
+    return [" ".join(rng.choice(WORDS, 120)) for _ in range(n)]
+
+
+def test_copies_do_not_narrow_the_quality_band(spark):
+    texts = sentences(60)
+    texts += texts[:1] * 180
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert quality_rules.passing(table).count() == len(texts)
+
+
 def test_shared_lines(docs, rows, nothing):
     held = defaultdict(set)
     key = lambda line: line.strip(SPACES).encode().lower()
