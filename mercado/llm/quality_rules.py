@@ -1,9 +1,11 @@
 """Quality rules: word counts, repetition, and perplexity bands per language.
 
-A modified Kneser-Ney model over characters is counted on the whole corpus.
-Characters fall into 32 classes, so a model of order 4 has at most 2**20
-n-grams whatever the size of the corpus; it travels to the tasks as sorted
-arrays of packed n-grams with their probabilities. Each document's perplexity
+A modified Kneser-Ney model over UTF-8 bytes is counted on the whole corpus.
+ASCII characters fall into classes and all other bytes stand for themselves, so
+the letters of every script stay distinct. Four bytes that follow one another
+in UTF-8 can only differ in so many ways, which bounds the model whatever the
+size of the corpus; it travels to the tasks as a sorted array of packed n-grams
+with their probabilities. Each document's perplexity
 must then lie inside its language's band: text that is much harder or much
 easier to predict than most of its language is rejected. Model and bands take
 each text once, so copies neither make a text look usual nor others unusual.
@@ -22,14 +24,14 @@ from mercado.llm.tables import map_texts, stored
 from mercado.llm.text import SPACE, lines, per_row, pieces, span_hashes, text_bytes, windows, words
 
 ORDER = 4
-BITS = 5
-#: 1-26 letters, 27 capitals, 28 digits, 29 white space, 30 other ASCII, 31 the rest; 0 is the start.
+BITS = 8
+#: 1-26 letters, 27 capitals, 28 digits, 29 white space, 30 other ASCII, from 128 the byte itself; 0 is the start.
 CLASS = np.full(256, 30, np.uint32)
 CLASS[97:123] = np.arange(1, 27)
 CLASS[65:91] = 27
 CLASS[48:58] = 28
 CLASS[SPACE] = 29
-CLASS[128:] = 31
+CLASS[128:] = np.arange(128, 256)
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
 #: How far a band reaches beyond the quartiles at least, in log10 per byte, where most texts are alike.
@@ -42,7 +44,7 @@ MEASURES = (
 
 
 def character_ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte, the packed classes of it and the ones before it in its row."""
+    """For each byte, the packed classes of it and the ones before it in its row, the earliest in the highest bits."""
     symbol = CLASS[data]
     starts = offsets[:-1][offsets[:-1] < len(data)]
     key, before = symbol.copy(), symbol
@@ -57,53 +59,44 @@ def count_ngrams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The character n-grams of the corpus's different texts in sorted order and how often each occurs."""
 
     def count(batches):
-        total = np.zeros(1 << (BITS * ORDER), np.int64)
+        keys, n = np.empty(0, np.uint32), np.empty(0, np.int64)
         for piece in pieces(batches):
-            total += np.bincount(character_ngrams(*text_bytes(piece.column("text"))), minlength=len(total))
-        keys = np.flatnonzero(total)
-        yield pa.record_batch({"ngram": keys, "n": total[keys]})
+            new, times = np.unique(character_ngrams(*text_bytes(piece.column("text"))), return_counts=True)
+            keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n, times]), len(keys)).astype(np.int64)
+        for start in range(0, len(keys), 1 << 16):
+            yield pa.record_batch({"ngram": keys[start : start + (1 << 16)].astype(np.int64), "n": n[start : start + (1 << 16)]})
 
     texts = docs.select("text").distinct()
     counts = map_texts(texts, count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-    table = counts.toArrow()  # at most 2**20 rows, one per possible n-gram
+    table = counts.toArrow()  # one row per n-gram, which UTF-8 bounds
     keys, n = table["ngram"].to_numpy(), table["n"].to_numpy()
     by = np.argsort(keys)
     return keys[by].astype(np.uint32), n[by]
 
 
-def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per order, the sorted n-grams seen, their probabilities, and what each context leaves to lower orders."""
-    full = np.zeros(1 << (BITS * ORDER))
-    full[keys] = counts
-    levels = [full.reshape((1 << BITS,) * ORDER)]
-    while levels[-1].ndim > 1:  # lower orders count the different characters before an n-gram
-        levels.append((levels[-1] > 0).sum(axis=0).astype(float))
-    lower, model = np.full((), 1.0 / (1 << BITS)), []
-    for count in reversed(levels):
+def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams and the log10 probability of each one's last byte after the others."""
+    levels = [(keys, counts.astype(float))]
+    for order in range(ORDER - 1, 0, -1):  # lower orders count the different bytes before an n-gram
+        shorter, n = np.unique(levels[-1][0] & np.uint32((1 << (BITS * order)) - 1), return_counts=True)
+        levels.append((shorter, n.astype(float)))
+    shorter, lower = np.zeros(1, np.uint32), np.array([1.0 / (1 << BITS)])
+    for order, (ngram, count) in enumerate(reversed(levels)):
         n = [int((count == i).sum()) for i in range(1, 5)]
         y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
         cut = [0.0] + [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), 0.95 * i) if n[i - 1] else 0.5 * i for i in (1, 2, 3)]
         discount = np.take(cut, np.minimum(count, 3).astype(int))
-        total = count.sum(axis=-1, keepdims=True)
-        left = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        lower = (count - discount) / np.maximum(total, 1) + left * lower
-        seen = np.flatnonzero(count)
-        model.append((seen.astype(np.uint32), lower.ravel()[seen].astype(np.float32), left.ravel().astype(np.float32)))
-    return model
-
-
-def unfold(model: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The log10 probability of every possible n-gram, unseen ones through their shorter forms."""
-    lower = np.full(1 << BITS, 1.0 / (1 << BITS))
-    for order, (seen, probability, left) in enumerate(model, 1):
-        lower = (left.reshape((1 << BITS,) * (order - 1) + (1,)) * lower).ravel()
-        lower[seen] = probability
-        lower = lower.reshape((1 << BITS,) * order)
-    return np.log10(lower.ravel())
-
-
-def measure(data: np.ndarray, offsets: np.ndarray, logs: np.ndarray) -> dict[str, np.ndarray]:
-    """The measures of each row; ``log_perplexity`` is null (NaN) for an empty text."""
+        context = np.unique(ngram >> np.uint32(BITS), return_inverse=True)[1]
+        total = np.bincount(context, count)
+        left = np.bincount(context, discount) / total
+        below = lower[np.searchsorted(shorter, ngram & np.uint32((1 << (BITS * order)) - 1))]
+        shorter, lower = ngram, (count - discount) / total[context] + left[context] * below
+    return keys, np.log10(lower).astype(np.float32)
+
+
+def measure(data: np.ndarray, offsets: np.ndarray, model: tuple[np.ndarray, np.ndarray]) -> dict[str, np.ndarray]:
+    """The measures of each row, whose n-grams the model has; ``log_perplexity`` is null (NaN) for an empty text."""
     n_rows = len(offsets) - 1
     starts, ends, row = words(data, offsets)
     line_starts, line_ends, line_row = lines(data, offsets)
@@ -127,7 +120,8 @@ def measure(data: np.ndarray, offsets: np.ndarray, logs: np.ndarray) -> dict[str
     repeated = np.cumsum(cover[:-1]) > 0
 
     score = np.zeros(len(data) + 1)
-    np.cumsum(logs[character_ngrams(data, offsets)], out=score[1:])
+    ngrams, logs = model
+    np.cumsum(logs[np.searchsorted(ngrams, character_ngrams(data, offsets))], out=score[1:], dtype=float)
     size = np.diff(offsets)
     with np.errstate(invalid="ignore"):
         perplexity = -(score[offsets[1:]] - score[offsets[:-1]]) / size
@@ -150,9 +144,8 @@ def measured(docs: DataFrame, model: Broadcast, keep: list[str]) -> DataFrame:
         return pc.struct_field(batch.column("row"), "text") if inside else batch.column("text")
 
     def run(batches):
-        logs = unfold(model.value)
         for piece in pieces(batches, text_of):
-            found = measure(*text_bytes(text_of(piece)), logs)
+            found = measure(*text_bytes(text_of(piece)), model.value)
             columns = [pa.array(v, from_pandas=True) for v in found.values()]
             yield pa.RecordBatch.from_arrays(
                 [piece.column("row"), piece.column("band_lang"), *columns], ["row", "band_lang", *found]

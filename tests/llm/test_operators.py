@@ -58,6 +58,17 @@ def test_copies_do_not_narrow_the_quality_band(spark):
     assert quality_rules.passing(table).count() == len(texts)
 
 
+def test_random_letters_fail_in_every_script(spark):
+    latin = "abcdefghijklmnopqrstuvwxyz"
+    for first in ("α", "а", "ب", "一"):  # Greek, Cyrillic, Arabic, Chinese
+        letters = [chr(ord(first) + i) for i in range(26)]
+        good = [t.translate(str.maketrans(latin, "".join(letters))) for t in sentences(80)]
+        rng = np.random.default_rng(4)  # deliberately garbled for this test
+        bad = ["".join(c if c == " " else rng.choice(letters) for c in t) for t in good[:4]]
+        table = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(good + bad)], "doc_id long, text string, lang string")
+        assert {r.doc_id for r in quality_rules.passing(table).collect()} == set(range(80))
+
+
 def test_shared_lines(docs, rows, nothing):
     held = defaultdict(set)
     key = lambda line: line.strip(SPACES).encode().lower()
