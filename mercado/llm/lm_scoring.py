@@ -2,9 +2,10 @@
 
 The model gives a word w after the words v u the probability
 
-    (a c(vuw) + s c(uw) + m p(w)) / (a c(vu) + s c(u) + m),   p(w) = (c(w) + 1) / (N + V + 1)
+    (a r c(vuw) + s c(uw) + m p(w)) / (a r c(vu) + s c(u) + m),   p(w) = (c(w) + 1) / (N + V + 1)
 
-with c counting n-grams of the training documents. It sums to one over the
+with c counting n-grams of the training documents, and r and s scaling the
+counts of contexts seen more than ``m`` times down to ``m``. It sums to one over the
 words, and its logarithm is a difference of two terms: one depends on counts
 that end in w, the other on counts that end in u. Every token is therefore
 sent once, to the shard of its own word, with the two words before it. The
@@ -15,6 +16,8 @@ is ever held for the whole corpus, however large the model.
 Very frequent words (at least one token in ten thousand, so never more than
 ten thousand words) are spread over the shards by the word before them. As
 contexts they weigh no more than ``m``, which is the same share of all tokens.
+The same holds for pairs of words; those seen more than ``m`` times, again at
+most ten thousand, are counted beforehand and sent to all shards.
 """
 
 from __future__ import annotations
@@ -38,13 +41,15 @@ END, START = np.uint64(1), np.uint64(2)
 
 @dataclass
 class Totals:
-    """What every shard needs: tokens, different tokens, training documents, and the frequent words' counts."""
+    """What every shard needs: tokens, different tokens, training documents, and the counts of frequent words and pairs."""
 
     tokens: int
     kinds: int
     documents: int
     frequent: np.ndarray
     counts: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
 
     @property
     def weight(self) -> float:
@@ -52,10 +57,26 @@ class Totals:
 
     def count(self, hashes: np.ndarray) -> np.ndarray:
         """The counts of frequent words, 0 for others."""
-        if not len(self.frequent):
-            return np.zeros(len(hashes))
-        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == hashes, self.counts[at], 0)
+        return found_counts(self.frequent, self.counts, hashes)
+
+    def brief(self, hashes: np.ndarray) -> np.ndarray:
+        """Sixteen bits for each word: a frequent one's number, or fifteen bits of the hash, and which of both."""
+        at = np.searchsorted(self.frequent, hashes)
+        often = self.count(hashes) > 0
+        return (np.where(often, at.astype(np.uint64), hashes >> np.uint64(49)) << np.uint64(1) | often).astype(np.uint16)
+
+
+def found_counts(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The counts of the wanted keys, 0 for those that the sorted ``keys`` lack."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, counts[at], 0)
+
+
+def pair_keys(earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Two neighbouring words as tokens carry them: 32 bits of the later one, 16 of the earlier."""
+    return (before & np.uint64(0xFFFFFFFF)) << np.uint64(16) | earlier.astype(np.uint64)
 
 
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +126,34 @@ def corpus_totals(docs: DataFrame, shards: int) -> Totals:
     if documents >= FREQUENT * tokens and documents:
         found = sorted([*found, (int(START), documents)])
     frequent = np.array([w for w, _ in found], np.uint64)
-    return Totals(tokens, sum(r.kinds for r in rows), documents, frequent, np.array([n for _, n in found], float))
+    none = np.empty(0, np.uint64)
+    totals = Totals(tokens, sum(r.kinds for r in rows), documents, frequent, np.array([n for _, n in found], float), none, none)
+    totals.pairs, totals.pair_counts = frequent_pairs(docs, totals)
+    return totals
+
+
+def frequent_pairs(docs: DataFrame, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of words seen more than ``weight`` times, in sorted order, and their counts.
+
+    Both words of such a pair are frequent, so only pairs of frequent words are counted.
+    """
+
+    def count(batches):
+        for piece in parts(batches):
+            token, row = token_stream(piece.column("text"))
+            first = np.concatenate([[True], row[1:] != row[:-1]])
+            before = np.where(first, START, np.concatenate([[START], token[:-1]]))
+            often = (totals.count(token) > 0) & (totals.count(before) > 0) & (token != END)
+            pair, n = np.unique(pair_keys(totals.brief(before[often]), token[often]), return_counts=True)
+            yield pa.record_batch({"pair": pair.view(np.int64), "n": n})
+
+    sums = docs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = {r.pair % (1 << 64): r.n for r in sums.where(F.col("n") > totals.weight).collect()}
+    if totals.documents > totals.weight:
+        start = np.array([START])
+        found[int(pair_keys(totals.brief(start), start)[0])] = totals.documents
+    keys = sorted(found)
+    return np.array(keys, np.uint64), np.array([found[k] for k in keys], float)
 
 
 def routed(docs: DataFrame, totals: Totals, shards: int) -> DataFrame:
@@ -125,8 +173,7 @@ def routed(docs: DataFrame, totals: Totals, shards: int) -> DataFrame:
             new = np.flatnonzero(np.concatenate([[True], (token[1:] != token[:-1]) | (shard[1:] != shard[:-1])]))
             present, start = np.unique(shard, return_index=True)
             ends, word_ends = np.append(start, len(shard)), np.append(np.searchsorted(new, start), len(new))
-            # fifteen bits of the earlier word's hash, and whether it is frequent
-            earlier = (earlier >> np.uint64(49)).astype(np.uint16) << 1 | (totals.count(earlier) > 0)
+            earlier = totals.brief(earlier)
             ids = piece.column("doc").to_numpy()
             home = int(mix(ids[:1].view(np.uint64))[0] >> np.uint64(1))
             inside = [np.unique(row[a:b], return_inverse=True) for a, b in zip(ends, ends[1:])]
@@ -137,7 +184,7 @@ def routed(docs: DataFrame, totals: Totals, shards: int) -> DataFrame:
                     pa.array(present), pa.array(np.full(len(present), home)), lists(ids[held], doc_ends),
                     lists(piece.column("held_out").to_numpy(zero_copy_only=False)[held], doc_ends),
                     lists(token[new].view(np.int64), word_ends), lists(np.diff(np.append(new, len(token))).astype(np.int32), word_ends),
-                    lists(before.astype(np.uint32).view(np.int32), ends), lists(earlier.astype(np.uint16).view(np.int16), ends),
+                    lists(before.astype(np.uint32).view(np.int32), ends), lists(earlier.view(np.int16), ends),
                     lists(np.concatenate([i for _, i in inside]).astype(np.int16), ends),
                 ],
                 ["shard", "home", "docs", "held_out", "words", "n", "before", "earlier", "doc"],
@@ -162,18 +209,16 @@ def build(totals: Totals, word: np.ndarray, before: np.ndarray, earlier: np.ndar
 
     pair, at, n = np.unique(NgramTrie.keys(at, before, 1), return_inverse=True, return_counts=True)
     parent, context = (pair >> np.uint64(32)).astype(np.int64), pair & np.uint64(0xFFFFFFFF)
-    short = Totals(0, 0, 0, *_short(totals))
-    often = short.count(context)
+    often = found_counts(*_short(totals), context)
     weight = np.where(often > 0, np.minimum(m / np.maximum(often, 1), 1.0), 1.0)
     after = weight * n + alone[parent]
-    both = (often > 0) & (overall[parent] > 0)
-    norm = TRIGRAM_WEIGHT * n * ~both + as_context[parent]
+    norm = TRIGRAM_WEIGHT * np.minimum(n, m) + as_context[parent]
     levels.append((EliasFano.of(pair), quantised(np.log10(after)), quantised(np.log10(norm))))
 
     triple, n = np.unique(NgramTrie.keys(at, earlier.astype(np.uint64), 2), return_counts=True)
     parent = (triple >> np.uint64(16)).astype(np.int64)
-    use = ~((triple & np.uint64(1) == 1) & (often[parent] > 0))
-    full = np.log10(after[parent] + TRIGRAM_WEIGHT * n * use)
+    seen = found_counts(totals.pairs, totals.pair_counts, pair_keys(triple & np.uint64(0xFFFF), context[parent]))
+    full = np.log10(after[parent] + TRIGRAM_WEIGHT * n * m / np.maximum(seen, m))
     levels.append((EliasFano.of(triple), quantised(full), np.zeros(0, np.int16)))
     return NgramTrie(levels), count
 
@@ -192,10 +237,12 @@ def look_up(totals: Totals, trie: NgramTrie, count: np.ndarray, word, before, ea
     two = np.where(one >= 0, pairs.find(NgramTrie.keys(np.maximum(one, 0), before, 1)), -1)
     three = np.where(two >= 0, triples.find(NgramTrie.keys(np.maximum(two, 0), earlier.astype(np.uint64), 2)), -1)
     m = totals.weight
-    unknown = round(float(np.log10(m / (totals.tokens + totals.kinds + 1))) / STEP)
-    up = np.where(three >= 0, _at(full, three, 0), np.where(two >= 0, _at(pair_gain, two, 0), _at(gain, one, unknown)))
-    down = np.where(two >= 0, _at(pair_norm, two, 0), _at(norm, one, round(float(np.log10(m)) / STEP)))
+    up = np.where(three >= 0, _at(full, three, 0), np.where(two >= 0, _at(pair_gain, two, 0), _at(gain, one, 0)))
+    down = np.where(two >= 0, _at(pair_norm, two, 0), _at(norm, one, 0))
     c = np.where(one >= 0, _at(count, one, 0), totals.count(word))
+    new = one < 0  # a frequent word can be missing here and known to other shards
+    up[new] = np.log10(m * (c[new] + 1) / (totals.tokens + totals.kinds + 1)) / STEP
+    down[new] = np.log10(np.minimum(c[new], m) + m) / STEP
     return c, (up - np.where(word == END, 0, down)) * STEP
 
 
@@ -252,7 +299,7 @@ def scored(docs: DataFrame, held_out) -> DataFrame:
         .groupBy("home").applyInArrow(total, "doc_id long, n_tokens long, n_known long, base double, part double")
     )
     each = float(np.log10(totals.tokens + totals.kinds + 1.0))
-    start = float(np.log10(min(totals.documents, totals.weight) + totals.weight))
+    start = float(np.log10((TRIGRAM_WEIGHT + 1) * min(totals.documents, totals.weight) + totals.weight))
     return sums.select(
         "doc_id", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * each).alias("base_score"), (F.col("part") - start).alias("score"),

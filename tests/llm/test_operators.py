@@ -176,6 +176,20 @@ def test_language_model(docs, rows, nothing):
     assert lm_scoring.scored(nothing, held_out).count() == 0
 
 
+def test_language_model_uses_both_words_before(spark):
+    # Made-up texts: what follows "b" depends on the word before it.
+    texts = ["a b c d b e"] * 50 + ["a b c", "a b e"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in lm_scoring.scored(table, F.col("doc_id") >= 50).collect()}
+    count = Counter({"b": 100, **dict.fromkeys(["a", "c", "d", "e", None], 50)})
+    p = lambda w: (count[w] + 1) / (350 + 6 + 1)
+    # Each context counts as one: the pair four times, the word once, single words once.
+    after = {"c": [(4 + 1 + p("a")) / 6, (4 + 1 + p("b")) / 6, (4 + 0.5 + p("c")) / 6, (0 + 0 + p(None)) / 6]}
+    after["e"] = [*after["c"][:2], (0 + 0.5 + p("e")) / 6, (4 + 1 + p(None)) / 6]
+    assert found[50] == pytest.approx(sum(map(log10, after["c"])), abs=0.01)
+    assert found[51] == pytest.approx(sum(map(log10, after["e"])), abs=0.01)
+
+
 def test_trie_can_be_mapped(tmp_path):
     values = np.unique(np.random.default_rng(2).integers(0, 1 << 63, 3000, dtype=np.uint64))
     level = EliasFano.of(values)
