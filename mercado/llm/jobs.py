@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercado.llm import (
-    fingerprints, line_dedup, lm_scoring, mixing, near_dedup, quality_model, quality_rules, segmentation, sharding,
-    substring_dedup,
+    collocations, fingerprints, licenses, line_dedup, lm_scoring, mixing, near_dedup, quality_model, quality_rules,
+    segmentation, sharding, substring_dedup,
 )
 from mercado.llm.tables import documents
 from mercado.sources.tables import read_table
@@ -68,3 +68,13 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = lm_scoring.scored(documents(spark, data_dir), held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels, and where it names a licence."""
+    return licenses.labelled(documents(spark, data_dir))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases that hold together best."""
+    return collocations.collocations(documents(spark, data_dir))
