@@ -30,6 +30,8 @@ SHARE_BYTES = 8 << 20
 #: Counters for each one that the guarantee needs; more of them let fewer rare phrases through.
 SPARE = 16
 FILTER_BITS = 1 << 27
+#: Phrases that a task counts before it passes them on.
+TALLIED = 1 << 20
 BLOCK_BITS = 1 << 15  # of one value of bitmap_construct_agg
 
 BREAK = np.zeros(256, bool)
@@ -179,10 +181,39 @@ def bitmap(places: DataFrame) -> np.ndarray:
     return bits.reshape(-1)
 
 
+class Tally:
+    """Counts of phrases over the pieces of a task, each spelled out once."""
+
+    def __init__(self):
+        self.keys, self.slots, self.n = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.langs, self.phrases = [pa.array([], pa.string())], [pa.array([], pa.string())]
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Count different ``keys``, and return where those stand that are new; ``name`` must follow for them."""
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        self.n[self.slots[at[known]]] += n[known]
+        fresh = np.flatnonzero(~known)
+        self.slots = np.insert(self.slots, at[fresh], np.arange(len(fresh)) + len(self.n))
+        self.keys = np.insert(self.keys, at[fresh], keys[fresh])
+        self.n = np.concatenate([self.n, n[fresh]])
+        return fresh
+
+    def name(self, langs: pa.Array, phrases: pa.Array) -> None:
+        self.langs.append(langs)
+        self.phrases.append(phrases)
+
+    def batch(self) -> pa.RecordBatch:
+        return pa.record_batch({"lang": pa.concat_arrays(self.langs), "phrase": pa.concat_arrays(self.phrases), "n": pa.array(self.n)})
+
+
 def exact_counts(texts: DataFrame, threshold: int, shares: int, likely: Broadcast) -> DataFrame:
     """(lang, phrase, n) of all phrases that occur ``threshold`` times; the empty phrase counts all words."""
 
     def count(batches):
+        tally = Tally()
         for piece in pieces(batches, limit=PIECE):
             phrases, lang = Phrases(piece), piece.column("lang")
             held = np.bincount(phrases.row, minlength=piece.num_rows)
@@ -191,11 +222,14 @@ def exact_counts(texts: DataFrame, threshold: int, shares: int, likely: Broadcas
                 hashes, first = phrases.of(size)
                 place = _place(*_dealt(hashes, shares))
                 through = (likely.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                _, at, n = np.unique(hashes[through], return_index=True, return_counts=True)
+                keys, at, n = np.unique(hashes[through], return_index=True, return_counts=True)
                 first = first[through][at]
-                yield pa.record_batch({
-                    "lang": lang.take(pa.array(phrases.row[first])), "phrase": phrases.spelled(first, size), "n": pa.array(n, pa.int64()),
-                })
+                fresh = tally.add(keys, n)
+                tally.name(lang.take(pa.array(phrases.row[first[fresh]])), phrases.spelled(first[fresh], size))
+            if len(tally.keys) > TALLIED:
+                yield tally.batch()
+                tally = Tally()
+        yield tally.batch()
 
     found = map_texts(texts, count, "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= threshold) | (F.col("phrase") == ""))

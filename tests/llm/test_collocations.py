@@ -40,6 +40,7 @@ def best(rows, threshold, first):
 def test_phrases_match_counting_everything(spark, rows, spare, monkeypatch):
     monkeypatch.setattr(C, "SPARE", spare)
     monkeypatch.setattr(C, "PIECE", 500)
+    monkeypatch.setattr(C, "TALLIED", 50 * spare)
     rng = np.random.default_rng(1)
     vocabulary = ["The", "old", "mill", "é", "Été", "of", "new", "York", "b,c", "d.\n"] + [f"w{i}" for i in range(300)]
     odds = 1 / np.arange(1, len(vocabulary) + 1)
