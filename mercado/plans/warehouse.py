@@ -1,9 +1,10 @@
 """Warehouse jobs: check the clean tables and publish the model.
 
 ``publish_model`` validates all seven clean tables first and writes nothing
-when any check fails. When the checks pass, the seven model tables are
-written to new directories and made current in one catalog commit, so a
-reader sees either the previous model or the new one, never a mix.
+when any check fails. ``publish_valid_model`` sets invalid rows aside instead
+and publishes all others. Either way the seven model tables are written to new
+directories and made current in one catalog commit, so a reader sees either the
+previous model or the new one, never a mix.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercado.operators import warehouse as W
+from mercado.operators.staging import SPECS
+from mercado.operators.valid_model import judged
 from mercado.plans.inputs import clean, with_clean
 from mercado.sources.catalog import catalog_for
 
@@ -70,6 +73,43 @@ def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, tables, catalog)
 
 
+def publish_valid(spark: SparkSession, tables: dict[str, DataFrame], catalog) -> DataFrame:
+    """Publish the valid rows of ``tables`` and store the others with their reasons.
+
+    Parents come before children, so a rejected city takes its customers and
+    their sales with it. Each table is written once, valid and rejected rows in
+    folders of their own: ``model_<table>`` and ``rejected_<table>`` (row, copies,
+    reasons). Returns table, rows, repeats, rejected, published.
+    """
+    counts, keys, commit = [], {}, {}
+    for table in W.LOAD_ORDER:
+        clean = tables[table]
+        names = {c.clean: c.raw for c in SPECS[table].columns}
+        rows = judged(table, clean, keys).withColumn("valid", F.size("reasons") == 0)
+        typed = [F.col(c).try_cast(W.MODEL_TYPES.get((table, c), clean.schema[c].dataType)).alias(n) for c, n in names.items()]
+        model = rows.select(*typed, F.when(~F.col("valid"), F.struct(*clean.columns)).alias("row"), "copies", "reasons", "valid")
+        path = catalog.stage(model, f"valid_{table}", partition_by="valid")
+        shape = {True: model.select(*names.values()).schema, False: model.select("row", "copies", "reasons").schema}
+        held = spark.read.schema(model.select("copies", "valid").schema).parquet(path)
+        found = {r.valid: r for r in held.groupBy("valid").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).collect()}
+        folders = {kind: [f"{path}/valid={str(kind).lower()}"] if kind in found else [] for kind in shape}
+        commit[f"model_{table}"] = folders[True], shape[True]
+        commit[f"rejected_{table}"] = folders[False], shape[False]
+        parents = spark.read.schema(shape[True]).parquet(*folders[True]) if folders[True] else spark.createDataFrame([], shape[True])
+        key = W.PRIMARY_KEYS[table]
+        keys[table] = parents.select(F.col(names[key]).alias(key))
+        rejected, published = (found[kind].n if kind in found else 0 for kind in (False, True))
+        total = sum(r.copies for r in found.values())
+        counts.append((table, total, total - rejected - published, rejected, published))
+    catalog.commit(replace=commit)
+    return spark.createDataFrame(counts, "table string, rows bigint, repeats bigint, rejected bigint, published bigint")
+
+
+def publish_valid_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every clean row that the model's constraints allow; count and store the rest."""
+    return publish_valid(spark, clean_tables(spark, data_dir), catalog_for(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -134,3 +174,26 @@ SELECT * FROM (
     + ") WHERE n > 0)",
     *_ALL_CLEAN,
 )
+
+
+def _valid_sql() -> str:
+    """Each table's different rows, its shared keys and its valid rows, parents first; then the counts."""
+    steps, counts = [], []
+    for t in W.LOAD_ORDER:
+        key = W.PRIMARY_KEYS[t]
+        tests = [f"{key} IS NOT NULL", f"{key} NOT IN (SELECT {key} FROM shared_{t})"]
+        tests += [f"{c} IS NOT NULL" for of, c in W.REQUIRED if of == t]
+        tests += [f"({c} IS NULL OR TRY_CAST({c} AS {kind}) IS NOT NULL)" for (of, c), kind in W.MODEL_TYPES.items() if of == t]
+        tests += [f"({r.column} IS NULL OR {r.column} IN (SELECT {r.key} FROM valid_{r.parent}))" for r in W.REFERENCES if r.child == t]
+        steps.append(f"different_{t} AS MATERIALIZED (SELECT DISTINCT * FROM clean_{t})")
+        steps.append(f"shared_{t} AS (SELECT {key} FROM different_{t} WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1)")
+        steps.append(f"valid_{t} AS MATERIALIZED (SELECT * FROM different_{t} WHERE {' AND '.join(tests)})")
+        n = {k: f"(SELECT COUNT(*) FROM {k}_{t})" for k in ("clean", "different", "valid")}
+        counts.append(
+            f"SELECT '{t}' AS \"table\", {n['clean']} AS rows, {n['clean']} - {n['different']} AS repeats, "
+            f"{n['different']} - {n['valid']} AS rejected, {n['valid']} AS published"
+        )
+    return with_clean(", " + ",\n".join(steps) + "\n" + "\nUNION ALL\n".join(counts), *_ALL_CLEAN)
+
+
+PUBLISH_VALID_MODEL_SQL = _valid_sql()

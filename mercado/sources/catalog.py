@@ -135,10 +135,10 @@ class Catalog:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # -- writing -------------------------------------------------------------
-    def stage(self, df: DataFrame, table: str) -> str:
+    def stage(self, df: DataFrame, table: str, partition_by: str | None = None) -> str:
         """Write ``df`` to a new directory that no reader sees yet."""
         path = f"{self.root}/data/{table}/{new_version()}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         return path
 
     def mark(self, key: str, snapshot: dict | None = None) -> str | None:

@@ -1,8 +1,10 @@
+from decimal import Decimal
+
 import pytest
 
 from mercado.operators import warehouse as W
 from mercado.plans import warehouse as P
-from mercado.sources.catalog import Catalog, shared_root
+from mercado.sources.catalog import Catalog, catalog_for, shared_root
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -11,6 +13,7 @@ CASES = [
     ("check_not_null", P.check_not_null, P.CHECK_NOT_NULL_SQL),
     ("check_foreign_keys", P.check_foreign_keys, P.CHECK_FOREIGN_KEYS_SQL),
     ("publish_model", P.publish_model, P.PUBLISH_MODEL_SQL),
+    ("publish_valid_model", P.publish_valid_model, P.PUBLISH_VALID_MODEL_SQL),
 ]
 
 
@@ -81,3 +84,29 @@ def test_null_reference_passes_and_null_key_counts(spark):
     pk = {r["table"]: r["n"] for r in W.check_primary_keys(tables).collect()}
     assert pk == {"sales": 2}
     assert W.check_foreign_keys(tables).count() == 0
+
+
+def test_rejection_cascades_from_parents_to_children(spark):
+    cat, t = _fresh_catalog(spark, "valid"), _sound_tables(spark)
+    add = lambda name, *rows: t[name].unionByName(spark.createDataFrame(rows, t[name].schema))
+    # Made-up faults: an unnamed city with its customer and sale, a key with two meanings, a repeat, a huge discount.
+    t["cities"] = add("cities", (11, None, 5, 1), (12, "Twin", 1, 1), (12, "Twin", 2, 1), (10, "Town", 123, 1))
+    t["customers"] = add("customers", (5, "Al", None, "Day", 11, None), (6, "Cy", None, "Fox", 10, None))
+    big = Decimal(1000)
+    t["sales"] = add("sales", (3, None, 5, 7, 1, None, None, None, None), (4, 3, 6, 7, 1, big, None, None, None))
+    got = {r["table"]: tuple(r)[1:] for r in P.publish_valid(spark, t, cat).collect()}
+    assert got["cities"] == (5, 1, 3, 1) and got["customers"] == (3, 0, 1, 2) and got["sales"] == (4, 0, 2, 2)
+    reasons = {r.row.sales_id: r.reasons for r in cat.read("rejected_sales").collect()}
+    assert reasons == {3: ["unknown customer_id"], 4: ["discount out of range"]}
+    assert cat.read("rejected_countries").count() == 0
+    names = {n: {c.raw: c.clean for c in W.SPECS[n].columns} for n in W.PRIMARY_KEYS}
+    model = {n: cat.read(f"model_{n}").withColumnsRenamed(names[n]) for n in names}
+    assert W.violations(model).count() == 0 and model["sales"].count() == 2
+
+
+def test_published_tables_of_dirty_data_pass_all_checks(spark):
+    d = data_dir("odd")
+    P.publish_valid_model(spark, d)
+    cat = catalog_for(spark, d)
+    model = {n: cat.read(f"model_{n}").withColumnsRenamed({c.raw: c.clean for c in W.SPECS[n].columns}) for n in W.PRIMARY_KEYS}
+    assert W.violations(model).count() == 0
