@@ -476,3 +476,34 @@ def unique_customers_for_product(
             "pct_of_total"
         ),
     )
+
+
+def best_sellers(sales: DataFrame) -> DataFrame:
+    """For every product in ``sales``, the salesperson with the most units of it."""
+    first = Window.partitionBy("product_id").orderBy(_desc("best_qty"), _asc("salesperson_id"))
+    return (
+        sales.groupBy("product_id", "salesperson_id").agg(F.sum("quantity").alias("best_qty"))
+        .withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
+    )
+
+
+def buyers(sales: DataFrame) -> DataFrame:
+    """For every product in ``sales``, how many customers bought it."""
+    return sales.groupBy("product_id").agg(F.count_distinct("customer_id").alias("unique_customers"))
+
+
+def lookup_products(by_seller: DataFrame, by_customer: DataFrame, product_ids: list[int]) -> DataFrame:
+    """Best seller and buyer reach of several products at once.
+
+    Both inputs hold the same sales, clustered for the one and the other
+    question; the list of ids is pushed into their scans. Only the number of all
+    customers takes every sale, and of those a single column.
+    """
+    total = by_customer.agg(F.count_distinct("customer_id")).scalar()
+    wanted = F.col("product_id").isin(product_ids)
+    return (
+        best_sellers(by_seller.where(wanted)).join(buyers(by_customer.where(wanted)), "product_id")
+        .withColumn("total_customers", total)
+        .withColumn("pct_of_total", R.round_half_up(R.exact_share("unique_customers", "total_customers"), 2))
+        .select("product_id", "salesperson_id", "best_qty", "unique_customers", "total_customers", "pct_of_total")
+    )

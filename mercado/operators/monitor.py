@@ -25,15 +25,14 @@ def _ts(value: dt.datetime) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def append_sales(history: DataFrame, new_rows: DataFrame, now: dt.datetime) -> DataFrame:
-    """The new rows as clean sales, numbered after the largest history id.
+def numbered_sales(new_rows: DataFrame, last_id: int | F.Column, now: dt.datetime) -> DataFrame:
+    """The new rows as clean sales, numbered after ``last_id``.
 
     ``new_rows`` carry the insert columns (each delivery once); they are
     numbered 1, 2, 3, ... in order of (arrived_at, insert_id) and stamped
-    with ``now``. Returns only the new rows; the caller appends them.
+    with ``now``.
     """
-    # The largest history id, as an uncorrelated scalar subquery.
-    base = history.agg(F.coalesce(F.max("sales_id"), F.lit(0)).cast("bigint")).scalar()
+    base = last_id if isinstance(last_id, F.Column) else F.lit(last_id)
     numbered = with_positions(new_rows, ["arrived_at", "insert_id"], "_pos")
     return numbered.select(
         (base + F.col("_pos")).cast("bigint").alias("sales_id"),
@@ -48,6 +47,26 @@ def append_sales(history: DataFrame, new_rows: DataFrame, now: dt.datetime) -> D
     )
 
 
+def append_sales(history: DataFrame, new_rows: DataFrame, now: dt.datetime) -> DataFrame:
+    """The new rows as clean sales after the largest id of ``history``; the caller appends them."""
+    # The largest history id, as an uncorrelated scalar subquery.
+    last_id = history.agg(F.coalesce(F.max("sales_id"), F.lit(0)).cast("bigint")).scalar()
+    return numbered_sales(new_rows, last_id, now)
+
+
+def unit_totals(*sales: DataFrame) -> DataFrame:
+    """product_id, quantity: all units of each product over ``sales``, which may be totals themselves.
+
+    Totals have the columns that the functions below need of a sales table, so
+    they can stand for the history there.
+    """
+    parts = [s.select("product_id", F.col("quantity").cast("bigint").alias("quantity")) for s in sales]
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.unionByName(part)
+    return together.groupBy("product_id").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"))
+
+
 def product_names(products: DataFrame) -> DataFrame:
     """One name per product id (the smallest, should the id repeat)."""
     return (

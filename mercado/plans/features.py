@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercado.operators import features as FE
+from mercado.plans.history import stored_history
 from mercado.plans.inputs import as_feature_sales, clean, cleans, feature_sales, with_clean
 from mercado.sources.catalog import catalog_for, new_version
 from mercado.sources.csv_io import write_csv
@@ -126,9 +127,9 @@ def build_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     products, employees, categories = cleans(spark, data_dir, "products", "employees", "categories")
     catalog = catalog_for(spark, data_dir)
-    # The raw text is typed once into the stored clean sales: the chain's
-    # global passes (largest discount, quartiles) then read Parquet columns.
-    sales = as_feature_sales(catalog.replace_table("clean_sales", clean(spark, data_dir, "sales")))
+    # The chain's global passes (largest discount, quartiles) read the stored
+    # sales, not the raw text.
+    sales = as_feature_sales(stored_history(spark, data_dir, catalog))
     features = FE.model_dataset(sales, products, employees, categories)
     stored = catalog.replace_table("model_dataset", FE.encode_model(features, categories))
     write_csv(stored, f"{catalog.root}/exports/model_dataset/{new_version()}")

@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercado.operators import monitor as M
+from mercado.plans.history import start_from_history
 from mercado.plans.inputs import clean, sale_inserts, with_clean
 from mercado.sources.catalog import Catalog, catalog_for
 
 T0 = dt.datetime(2024, 7, 1)
 NOW = dt.datetime(2024, 8, 1)
 THRESHOLD = 200000
+LAST_ID = "clean_sales.last_id"
+DAILY = (
+    "batch_date date, n_rows bigint, first_id bigint, last_id bigint, n_products bigint, units bigint, "
+    "total_units bigint, monitored bigint"
+)
 
 
 def append_to_sales(
@@ -31,15 +37,10 @@ def append_to_sales(
     return catalog.read(table)
 
 
-def _fresh_history(spark: SparkSession, data_dir: str) -> Catalog:
-    catalog = catalog_for(spark, data_dir)
-    catalog.replace_tables({"clean_sales": clean(spark, data_dir, "sales")})
-    return catalog
-
-
 def append_sales(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
     """Clean sales of ``data_dir`` plus its sale inserts, appended to the stored table."""
-    catalog = _fresh_history(spark, data_dir)
+    catalog = catalog_for(spark, data_dir)
+    start_from_history(spark, data_dir, catalog)
     return append_to_sales(catalog, sale_inserts(spark, data_dir), now)
 
 
@@ -63,24 +64,81 @@ def upsert_monitor(
     return catalog.replace_table("monitor", M.upsert_monitor(before, hits, now))
 
 
+def open_totals(
+    spark: SparkSession, data_dir: str, products: DataFrame, threshold: int = THRESHOLD, t0: dt.datetime = T0
+) -> Catalog:
+    """Store what batches keep current: the sales, the units per product, the last id and the monitor."""
+    catalog = catalog_for(spark, data_dir)
+    history = start_from_history(spark, data_dir, catalog)
+    units = catalog.replace_table("product_units", M.unit_totals(history))
+    last = history.agg(F.coalesce(F.max("sales_id"), F.lit(0)).alias("id")).first().id
+    catalog.replace_tables({"monitor": M.initial_monitor(units, products, threshold, t0)}, marks={LAST_ID: str(last)})
+    return catalog
+
+
+def insert_batch(
+    catalog: Catalog, new_rows: DataFrame, products: DataFrame, now: dt.datetime, threshold: int = THRESHOLD
+) -> dict:
+    """Append ``new_rows`` to the sales, and add their units to the stored totals and the monitor.
+
+    Stored sales are neither read nor rewritten: the batch is written once, and
+    its units are added to one row per product. All four changes are
+    committed together. Returns the batch's figures.
+    """
+    spark, snapshot = catalog.spark, catalog.snapshot()
+    appended = M.numbered_sales(new_rows, int(catalog.mark(LAST_ID, snapshot)), now)
+    path = catalog.stage(appended, "clean_sales")
+    batch, before = spark.read.schema(appended.schema).parquet(path), catalog.read("product_units", snapshot)
+    hits = M.products_over_threshold(before, batch, products, threshold)
+    tables = {
+        "product_units": M.unit_totals(before, batch),
+        "monitor": M.upsert_monitor(catalog.read("monitor", snapshot), hits, now),
+    }
+    staged = {name: catalog.stage(df.coalesce(1), name) for name, df in tables.items()}  # one row per product
+    totals, monitor = (spark.read.schema(tables[n].schema).parquet(staged[n]) for n in tables)
+    figures = batch.agg(
+        F.count("*").alias("n_rows"), F.min("sales_id").alias("first_id"), F.max("sales_id").alias("last_id"),
+        F.count_distinct("product_id").alias("n_products"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+    ).select(
+        "*", totals.agg(F.sum("quantity")).scalar().alias("total_units"), monitor.agg(F.count("*")).scalar().alias("monitored")
+    ).first().asDict()
+    catalog.commit(
+        replace={name: ([staged[name]], tables[name].schema) for name in tables}, append={"clean_sales": [path]},
+        marks={LAST_ID: str(figures["last_id"])} if figures["n_rows"] else None,
+    )
+    return figures
+
+
 def insert_and_check(
     spark: SparkSession, data_dir: str, product_id: int = 103, threshold: int = THRESHOLD,
     t0: dt.datetime = T0, now: dt.datetime = NOW,
 ) -> DataFrame:
     """Append the inserts and refresh the monitor in one commit; return one product's row."""
-    catalog = _fresh_history(spark, data_dir)
     products = clean(spark, data_dir, "products")
-    history = catalog.read("clean_sales")
-    new_rows = sale_inserts(spark, data_dir)
-    before = M.initial_monitor(history, products, threshold, t0)
-    appended = M.append_sales(history, new_rows, now)
-    hits = M.products_over_threshold(history, appended, products, threshold)
-    after = M.upsert_monitor(before, hits, now)
-    # Both writes become visible together, or neither does.
-    catalog.replace_tables({"monitor": after}, append={"clean_sales": appended})
+    catalog = open_totals(spark, data_dir, products, threshold, t0)
+    insert_batch(catalog, sale_inserts(spark, data_dir), products, now, threshold)
     return catalog.read("monitor").where(F.col("product_id") == F.lit(product_id))
 
 
+def insert_daily_batches(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD, t0: dt.datetime = T0) -> DataFrame:
+    """Append the inserts one calendar day after the other; one row of figures for each day.
+
+    A day's sales are stamped with its end. A day costs what its own rows cost,
+    however long the history has grown.
+    """
+    products = clean(spark, data_dir, "products")
+    catalog = open_totals(spark, data_dir, products, threshold, t0)
+    inserts = sale_inserts(spark, data_dir).withColumn("batch_date", F.to_date("arrived_at"))
+    inserts = catalog.replace_table("daily_inserts", inserts.sortWithinPartitions("batch_date"))
+    days = [r.batch_date for r in inserts.select("batch_date").distinct().orderBy("batch_date").collect()]
+    done = []
+    for day in days:
+        end = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
+        figures = insert_batch(catalog, inserts.where(F.col("batch_date") == F.lit(day)), products, end, threshold)
+        done.append({"batch_date": day} | figures)
+    return spark.createDataFrame(done, DAILY)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -137,3 +195,25 @@ SELECT CAST(base.b + ROW_NUMBER() OVER (ORDER BY arrived_at, insert_id) AS BIGIN
 FROM ins CROSS JOIN base""",
     "clean_sales", "clean_products",
 )
+
+INSERT_DAILY_BATCHES_SQL = with_clean(
+    f""", {_INSERTS},
+days AS (SELECT DISTINCT CAST(arrived_at AS DATE) AS d FROM ins),
+numbered AS (SELECT *, CAST(arrived_at AS DATE) AS d, ROW_NUMBER() OVER (ORDER BY arrived_at, insert_id)
+               + (SELECT COALESCE(MAX(sales_id), 0) FROM clean_sales) AS id FROM ins),
+units AS (
+  SELECT days.d, s.product_id, SUM(s.quantity) AS q, MAX(s.d) = days.d AS touched FROM days JOIN (
+    SELECT DATE '0001-01-01' AS d, product_id, quantity FROM clean_sales UNION ALL SELECT d, product_id, quantity FROM numbered
+  ) s ON s.d <= days.d GROUP BY days.d, s.product_id),
+listed AS (
+  SELECT product_id, MIN(d) AS since FROM (
+    SELECT d, product_id FROM units WHERE touched AND q >= {THRESHOLD}
+    UNION ALL SELECT DATE '0001-01-01', product_id FROM clean_sales GROUP BY product_id HAVING SUM(quantity) >= {THRESHOLD})
+  WHERE product_id IN (SELECT product_id FROM names) GROUP BY product_id)
+SELECT n.d AS batch_date, COUNT(*) AS n_rows, MIN(id) AS first_id, MAX(id) AS last_id, COUNT(DISTINCT product_id) AS n_products,
+       CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units,
+       (SELECT CAST(SUM(q) AS BIGINT) FROM units WHERE units.d = n.d) AS total_units,
+       (SELECT COUNT(*) FROM listed WHERE since <= n.d) AS monitored
+FROM numbered n GROUP BY n.d""",
+    "clean_sales", "clean_products",
+)

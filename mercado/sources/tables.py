@@ -8,6 +8,8 @@ is a binary listing of raw CSV files.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = (
@@ -46,3 +48,14 @@ def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str,
     if fs.getFileStatus(hpath).isDirectory():
         return path, {}
     return data_dir.rstrip("/"), {"pathGlobFilter": f"{name}.parquet"}
+
+
+def files_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A value that changes when any file of table ``name`` is replaced, added or removed."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()

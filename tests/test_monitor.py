@@ -4,6 +4,7 @@ import pytest
 
 from mercado.operators import monitor as M
 from mercado.plans import monitor as P
+from mercado.sources.catalog import catalog_for
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -22,6 +23,12 @@ def test_matches_reference_sql(spark, scale, name, job, sql):
     assert_same_rows(job(spark, d), duck(d), sql)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_batches_match_reference_sql(spark, scale):
+    d = data_dir(scale)
+    assert_same_rows(P.insert_daily_batches(spark, d), duck(d), P.INSERT_DAILY_BATCHES_SQL)
+
+
 HIST = "product_id int, quantity int"
 PRODUCTS = "product_id int, product_name string"
 
@@ -65,3 +72,19 @@ def test_append_numbers_after_max_in_arrival_order(spark):
     rows = M.append_sales(history, new, now).orderBy("sales_id").collect()
     assert [(r.sales_id, r.product_id) for r in rows] == [(10, 2), (11, 3), (12, 1)]
     assert all(r.sales_date == now for r in rows)
+
+
+def test_daily_batches_leave_stored_sales_alone(spark):
+    d = data_dir("odd")
+    days = P.insert_daily_batches(spark, d, threshold=500).collect()
+    cat = catalog_for(spark, d)
+    snapshot = cat.snapshot()
+    assert snapshot["clean_sales"][0][:-len(days)] == snapshot["sales_history"][0]
+    daily = [tuple(r) for r in cat.read("clean_sales").drop("sales_date").collect()]
+    units = {r.product_id: r.quantity for r in cat.read("product_units").collect()}
+    monitor = {r.product_id: r.total_qty for r in cat.read("monitor").collect()}
+    at_once = P.append_sales(spark, d)
+    assert sorted(daily, key=str) == sorted((tuple(r) for r in at_once.drop("sales_date").collect()), key=str)
+    assert units == {r.product_id: r.quantity for r in M.unit_totals(at_once).collect()}
+    assert days[-1].monitored == len(monitor) > 0
+    assert all(units[p] == n for p, n in monitor.items() if units[p] >= 500)
