@@ -7,10 +7,13 @@ table job chains them all and exports the result as CSV.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercado.operators import cube as CU
 from mercado.operators import features as FE
+from mercado.operators import price_model as PM
 from mercado.plans.history import stored_history
 from mercado.plans.inputs import as_feature_sales, clean, cleans, feature_sales, with_clean
 from mercado.sources.catalog import catalog_for, new_version
@@ -136,6 +139,36 @@ def build_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, net revenue and buyers by month, category and country, with all subtotals."""
+    products, customers, cities = cleans(spark, data_dir, "products", "customers", "cities")
+    return CU.sales_cube(_priced(spark, data_dir), products, CU.customer_countries(customers, cities)).select(
+        "month", "category_id", "country_id", "all_months", "all_categories", "all_countries", "n_sales", "units", "revenue", "buyers"
+    )
+
+
+def train_price_model(spark: SparkSession, data_dir: str, fold: int = 5) -> DataFrame:
+    """Learn the net price from the model table, store the model, and predict the held-out sales.
+
+    Sales whose id is divisible by ``fold`` are held out. The model is stored
+    beside the catalog's tables; :func:`price_model` loads the latest one.
+    """
+    catalog = catalog_for(spark, data_dir)
+    rows = build_model_dataset(spark, data_dir).where(F.col(FE.TARGET).isNotNull())
+    held_out = F.col("SalesID") % fold == 0
+    if rows.where(~held_out).isEmpty():
+        raise ValueError("no priced sales to learn from")
+    path = f"{catalog.root}/models/price/{new_version()}"
+    PM.fit(rows.where(~held_out)).write().save(path)
+    catalog.commit(marks={"price_model": path})
+    return PM.predict(price_model(spark, data_dir), rows.where(held_out)).select("SalesID", FE.TARGET, "prediction")
+
+
+def price_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The latest stored price model, ready to score rows of the model table."""
+    return PipelineModel.load(catalog_for(spark, data_dir).mark("price_model"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -148,7 +181,7 @@ _FEATURE_SALES = """fs AS (
 _PRICED = f""", {_FEATURE_SALES},
 mx AS (SELECT MAX(CAST("Discount" AS DOUBLE)) AS m FROM fs),
 priced AS (
-  SELECT fs."SalesID", fs."ProductID", fs."Quantity", fs."SalesDate", fs."SalesPersonID",
+  SELECT fs."SalesID", fs."ProductID", fs."Quantity", fs."SalesDate", fs."SalesPersonID", fs."CustomerID",
          CAST(p.price AS DOUBLE) AS "UnitPrice",
          CASE WHEN mx.m > 1 THEN (CASE WHEN CAST(fs."Discount" AS DOUBLE) < 0 THEN 0.0 ELSE CAST(fs."Discount" AS DOUBLE) END) / 100.0
               ELSE CAST(fs."Discount" AS DOUBLE) END AS "Discount"
@@ -266,3 +299,20 @@ FROM fs LEFT JOIN clean_products p ON fs."ProductID" = p.product_id
 LEFT JOIN clean_categories c ON p.category_id = c.category_id""",
     "clean_sales", "clean_products", "clean_categories",
 )
+
+SALES_CUBE_SQL = with_clean(
+    f"""{_PRICED},
+city AS (SELECT city_id, CASE WHEN COUNT(country_id) = COUNT(*) AND MIN(country_id) = MAX(country_id) THEN MIN(country_id) END AS country_id
+         FROM clean_cities GROUP BY city_id),
+customer AS (SELECT customer_id, CASE WHEN COUNT(city_id) = COUNT(*) AND MIN(city_id) = MAX(city_id) THEN MIN(city_id) END AS city_id
+             FROM clean_customers GROUP BY customer_id),
+placed AS (
+  SELECT CAST(date_trunc('month', net."SalesDate") AS DATE) AS month, p.category_id, city.country_id, net.*
+  FROM net LEFT JOIN clean_products p ON net."ProductID" = p.product_id
+  LEFT JOIN customer ON net."CustomerID" = customer.customer_id LEFT JOIN city ON customer.city_id = city.city_id)
+SELECT month, category_id, country_id, GROUPING(month) = 1 AS all_months, GROUPING(category_id) = 1 AS all_categories,
+       GROUPING(country_id) = 1 AS all_countries, COUNT(*) AS n_sales, CAST(COALESCE(SUM("Quantity"), 0) AS BIGINT) AS units,
+       COALESCE(SUM("TotalPriceCalculated"), 0) AS revenue, COUNT(DISTINCT "CustomerID") AS buyers
+FROM placed GROUP BY CUBE (month, category_id, country_id)""",
+    "clean_sales", "clean_products", "clean_customers", "clean_cities",
+)
