@@ -237,23 +237,28 @@ def _unmatched_reference(raw: DataFrame, parent: DataFrame, child_col: str, pare
     return joined, F.col(marker).isNull()
 
 
-def quarantine(raw: DataFrame, parent: DataFrame, spec: TableSpec) -> DataFrame:
-    """Raw rows with a blank key or a reference the raw parent lacks."""
+def flagged(raw: DataFrame, parent: DataFrame, spec: TableSpec) -> tuple[DataFrame, Column]:
+    """``raw`` joined to its parent keys, and the condition that sends a row to quarantine."""
     child_col, _, parent_col = spec.reference
-    joined, unmatched = _unmatched_reference(raw, parent, child_col, parent_col)
-    cond = unmatched
+    joined, cond = _unmatched_reference(raw, parent, child_col, parent_col)
     if spec.checks_blank_key:
         cond = R.is_blank(spec.raw_columns[0]) | cond
+    if spec is SALES:
+        empty_date = R.trim_spaces("SalesDate") == ""
+        bad_total = R.trim_spaces("TotalPrice").isNotNull() & ~R.is_unsigned_decimal("TotalPrice")
+        cond = cond | F.coalesce(empty_date, F.lit(False)) | F.coalesce(bad_total, F.lit(False))
+    return joined, cond
+
+
+def quarantine(raw: DataFrame, parent: DataFrame, spec: TableSpec) -> DataFrame:
+    """Raw rows with a blank key or a reference the raw parent lacks."""
+    joined, cond = flagged(raw, parent, spec)
     return joined.where(cond).select(*[raw[c] for c in raw.columns])
 
 
 def bad_sales(raw_sales: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Sales with an unknown product, an empty date, or a malformed total."""
-    joined, unmatched = _unmatched_reference(raw_sales, raw_products, "ProductID", "ProductID")
-    empty_date = R.trim_spaces("SalesDate") == ""
-    bad_total = R.trim_spaces("TotalPrice").isNotNull() & ~R.is_unsigned_decimal("TotalPrice")
-    cond = unmatched | F.coalesce(empty_date, F.lit(False)) | F.coalesce(bad_total, F.lit(False))
-    return joined.where(cond).select(*[raw_sales[c] for c in raw_sales.columns])
+    return quarantine(raw_sales, raw_products, SALES)
 
 
 QUARANTINE_REASONS = ("unknown_product", "empty_date", "malformed_total", "any")
@@ -310,3 +315,43 @@ def quarantine_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "bad_employees": bad_employees(raw["raw_employees"], raw["raw_cities"]),
         "bad_cities": bad_cities(raw["raw_cities"], raw["raw_countries"]),
     }
+
+
+def value_fates(raw: DataFrame, parent: DataFrame | None, spec: TableSpec) -> DataFrame:
+    """(fates, reported, row): what staging makes of every value of each raw row.
+
+    ``fates`` holds (column, value, fate) for each cell that isn't blank: 'kept' if
+    it reaches the clean table, 'emptied' if only its row does, else 'dropped'.
+    ``reported`` says whether the row is in quarantine, and ``row`` is the raw row.
+    """
+    rows, reported = flagged(raw, parent, spec) if spec.reference else (raw, F.lit(False))
+    typed = {c.raw: _typed(c.raw, c.rule).isNotNull() for c in spec.columns}
+    rows = rows.select(
+        reported.alias("reported"), F.struct(*[raw[c] for c in spec.raw_columns]).alias("row"),
+        F.struct(*[ok.alias(c) for c, ok in typed.items()]).alias("typed"),
+    )
+    reached = F.expr(" AND ".join(f"typed.`{c}`" for c in spec.required))
+    cells = F.array(*[
+        F.struct(
+            F.lit(c).alias("column"), F.col(f"row.`{c}`").alias("value"),
+            F.when(~reached, "dropped").when(F.col(f"typed.`{c}`"), "kept").otherwise("emptied").alias("fate"),
+        )
+        for c in spec.raw_columns
+    ])
+    return rows.select(F.filter(cells, lambda cell: ~R.is_blank(cell["value"])).alias("fates"), "reported", "row")
+
+
+def fate_counts(fates: DataFrame, spec: TableSpec) -> DataFrame:
+    """column, n_values, kept, emptied, dropped and unreported for every column of ``spec``, also those without values."""
+    counts = fates.select("reported", F.inline("fates")).groupBy("column").agg(
+        F.count("*").alias("n_values"), *[F.count_if(F.col("fate") == f).alias(f) for f in ("kept", "emptied", "dropped")],
+        F.count_if((F.col("fate") != "kept") & ~F.col("reported")).alias("unreported"),
+    )
+    columns = fates.sparkSession.createDataFrame([(c,) for c in spec.raw_columns], "column string")
+    return columns.join(counts, "column", "left").fillna(0)
+
+
+def unreported_values(fates: DataFrame) -> DataFrame:
+    """(column, value, fate, row) of values that staging loses although their row isn't in quarantine; ``row`` is JSON."""
+    lost = fates.where(~F.col("reported")).select("row", F.inline("fates")).where("fate != 'kept'")
+    return lost.select("column", "value", "fate", F.to_json("row", {"ignoreNullFields": "false"}).alias("row"))

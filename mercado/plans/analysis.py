@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercado.operators import analytics as A
+from mercado.operators.baskets import bought_together, common_buyers
 from mercado.plans.inputs import clean, clean_sales_of_product, cleans, with_clean
 from mercado.sources.catalog import catalog_for
 
@@ -116,6 +117,13 @@ def run_sales_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_analyses(spark, tables, catalog_for(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common buyers of every two products, against what chance would give; the counts are stored."""
+    sales = clean(spark, data_dir, "sales")
+    common = catalog_for(spark, data_dir).replace_table("common_buyers", common_buyers(sales))
+    return bought_together(common, sales.agg(F.count_distinct("customer_id")).first()[0])
+
+
 def top_seller_for_product(spark: SparkSession, data_dir: str, product_id: int = 103) -> DataFrame:
     """The salesperson with the most units of one product."""
     return A.top_seller_for_product(clean_sales_of_product(spark, data_dir, product_id), product_id)
@@ -160,3 +168,14 @@ CROSS JOIN (SELECT COUNT(DISTINCT customer_id) AS n FROM clean_sales) t
 WHERE u.n > 0""",
     "clean_sales",
 )
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_clean(
+    """, bought AS (SELECT DISTINCT customer_id, product_id FROM clean_sales),
+buyers AS (SELECT product_id, COUNT(*) AS n FROM bought GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, na.n AS buyers_a, nb.n AS buyers_b, COUNT(*) AS buyers_both,
+       CAST(COUNT(*) * (SELECT COUNT(DISTINCT customer_id) FROM bought) AS DOUBLE) / (na.n * nb.n) AS lift
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id < b.product_id
+JOIN buyers na ON na.product_id = a.product_id JOIN buyers nb ON nb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id, na.n, nb.n""",
+    "clean_sales",
+)

@@ -8,6 +8,8 @@ the raw parsing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,6 +83,18 @@ def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trace_staged_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What staging makes of the values of each raw column; those it loses without a quarantine record are stored."""
+    raw = read_tables(spark, data_dir, RAW_TABLES)
+    fates = {n: S.value_fates(raw[f"raw_{n}"], raw.get(_PARENTS.get(n)), spec) for n, spec in S.SPECS.items()}
+
+    def union(parts: dict[str, DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, [df.select(F.lit(n).alias("table"), "*") for n, df in parts.items()])
+
+    _write(spark, data_dir, "unreported_values", union({n: S.unreported_values(f) for n, f in fates.items()}))
+    return union({n: S.fate_counts(f, S.SPECS[n]) for n, f in fates.items()})
+
+
 _STAGE_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType(), False),

@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows, duck
 CASES = [
     ("top_products", A.top_products, A.TOP_PRODUCTS_SQL),
     ("top_seller_for_product", A.top_seller_for_product, A.TOP_SELLER_FOR_PRODUCT_SQL),
+    ("products_bought_together", A.products_bought_together, A.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("unique_customers_for_product", A.unique_customers_for_product, A.UNIQUE_CUSTOMERS_FOR_PRODUCT_SQL),
 ]
 
