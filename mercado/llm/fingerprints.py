@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercado.llm.text import mix, pieces, rows_of, span_hashes, text_bytes
+from mercado.llm.tables import map_texts
+from mercado.llm.text import lists, mix, pieces, rows_of, span_hashes, text_bytes
 
 RUN, PART = 12, 4
 ANCHORS = 32
@@ -97,6 +98,27 @@ def text_of(anchors: Anchors) -> str:
     return ".".join(f"{value:08x}{place:x}" for value, place in anchors)
 
 
+def anchored(docs: DataFrame) -> DataFrame:
+    """(doc_id, anchors): every anchor (position, hash) of every text, in order, for matching passages by position.
+
+    Positions count bytes. Two texts share an anchor wherever they share a passage
+    that has one, and that is nearly every passage of 30 bytes. A null text has none.
+    """
+
+    def run(batches):
+        for piece in pieces(batches):
+            data, offsets = text_bytes(piece.column("text"))
+            at, value = syncmers(data, offsets)
+            row = rows_of(at, offsets)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=piece.num_rows))])
+            anchors = pa.StructArray.from_arrays([pa.array(at - offsets[row]), pa.array(value.astype(np.int64))], ["position", "hash"])
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), lists(anchors, ends)], ["doc_id", "anchors"])
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_texts(texts, run, f"doc_id {kind}, anchors array<struct<position:bigint,hash:bigint>>")
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """All documents by falling id in sorted runs, each run ending with the document after its last.
 

@@ -10,6 +10,7 @@ from mercado.llm import (
     segmentation, sharding, substring_dedup,
 )
 from mercado.llm.tables import documents
+from mercado.sources.catalog import catalog_for
 from mercado.sources.tables import read_table
 
 
@@ -36,7 +37,8 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Each document's shard and its position there, for shards of nearly equal bytes."""
-    return sharding.sharded(documents(spark, data_dir), shards).select(
+    catalog = catalog_for(spark, data_dir, f"{shards}-shards")
+    return sharding.sharded(documents(spark, data_dir), shards, catalog).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "version",
     )

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercado.llm.tables import map_texts, stored, with_text
+from mercado.llm.tables import beside_row, map_texts, stored, with_text
 from mercado.llm.text import LOWER, lines, mix, pieces, per_row, span_hashes, text_bytes, words
 
 MIN_CHARS = 40
@@ -174,7 +174,7 @@ def without_shared_lines(docs: DataFrame, keep: list[str]) -> DataFrame:
         (F.length(text) - F.length(F.translate(text, "\n", "")) + 1).cast("long").alias("n_lines"),
         F.lit(0).cast("long").alias("n_dropped"),
     )
-    schema = f"row {table.schema['row'].dataType.simpleString()}, doc_id long, text string, n_lines long, n_dropped long"
+    schema = beside_row(table, "doc_id long, text string, n_lines long, n_dropped long")
     for number, group in enumerate(groups(shards)):
         if number:
             table = stored(table, "lines-left")  # one group's arrays in memory at a time

@@ -247,6 +247,9 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
 
 def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id; rows without an id stay."""
+    """``docs`` with one document of each class, the one with the smallest id.
+
+    Rows without an id stay. Rows that repeat an id count as one document and stay or go together.
+    """
     others = duplicate_classes(docs, similarity).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -133,19 +133,21 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 5 == 0
 
 
-def trained(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_chars: int = 20_000) -> QualityModel:
+def trained(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_chars: int = 20_000) -> QualityModel | None:
     """A model of ``labels.quality`` from at most ``most_rows`` labelled texts of at most ``most_chars`` characters.
 
     The rows with the smallest hashes of their ids are taken, so the sample
-    (at most 120 million characters) is the same in every run.
+    (at most 120 million characters) is the same in every run. Without any
+    labelled text there is no model.
     """
+    docs = docs.select("doc_id", "text")
     known = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").alias("of"), "quality")
     text = F.coalesce("text", F.lit(""))
     ids = docs.where(~held_out() & (F.length(text) <= most_chars)).select("doc_id").join(known, F.expr("doc_id = of"))
     ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).select("of", "quality")
     rows = docs.join(F.broadcast(ids), F.expr("doc_id = of")).select("doc_id", text.alias("text"), "quality").toArrow().sort_by("doc_id")
     if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        return None
     return QualityModel(rows["text"].combine_chunks(), rows["quality"].to_numpy())
 
 
@@ -153,13 +155,14 @@ def scored(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFr
     """(doc_id, held_out, score, predicted) for every document.
 
     ``score`` is the probability of good quality judged by the text alone; an
-    empty or null text gets that of a text without words.
+    empty or null text gets that of a text without words. Without labels to learn
+    from it is 0.5 throughout. Rows that repeat an id are scored one by one.
     """
     model = docs.sparkSession.sparkContext.broadcast(trained(docs, labels))
 
     def run(batches):
         for piece in pieces(batches):
-            score = model.value.score(piece.column("text"))
+            score = model.value.score(piece.column("text")) if model.value else np.full(piece.num_rows, 0.5)
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
     rated = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercado.llm.tables import map_texts, stored
+from mercado.llm.tables import beside_row, map_texts, stored
 from mercado.llm.text import SPACE, lines, per_row, pieces, span_hashes, text_bytes, windows, words
 
 ORDER = 4
@@ -153,7 +153,7 @@ def measured(docs: DataFrame, model: Broadcast, keep: list[str]) -> DataFrame:
 
     row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
     source = docs.select(row, F.col("lang").alias("band_lang"), *([] if inside else ["text"]))
-    return map_texts(source, run, f"row {source.schema['row'].dataType.simpleString()}, band_lang string, {MEASURES}")
+    return map_texts(source, run, beside_row(source, f"band_lang string, {MEASURES}"))
 
 
 def perplexity_bands(table: DataFrame) -> DataFrame:

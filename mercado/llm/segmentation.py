@@ -235,7 +235,7 @@ def encode_batch(texts: pa.Array, vocabulary: Vocabulary, table: PieceTable, n_b
     piece_ends = np.cumsum(counts[same])
     segment_ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n_rows))])
     id_ends = np.concatenate([[0], piece_ends])[segment_ends]
-    score = np.bincount(rows, best[same], minlength=n_rows)
+    score = np.bincount(rows, best[same], minlength=n_rows).astype(float)  # without segments it counts in integers
     loss = (best - second)[same]
 
     variants = []

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercado.llm.tables import stored
+from mercado.sources.catalog import Catalog
 
 SLOTS = 8192
 RECORD_BYTES = 16
 SLACK = 0.002
+MAP = "slot_map"
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -79,13 +81,23 @@ def assigned(records: DataFrame, totals: DataFrame, slot_map: DataFrame) -> Data
     )
 
 
-def sharded(docs: DataFrame, shards: int) -> DataFrame:
+def current_map(catalog: Catalog, totals: DataFrame, shards: int) -> DataFrame:
+    """The map stored in ``catalog``, edited first (as a new version) if its shards are no longer even."""
+    known = catalog.exists(MAP)
+    last = catalog.read(MAP) if known else first_map(catalog.spark, shards)
+    edited = stored(rebalanced(last, totals, shards), "slot-map")
+    moved = edited.join(last.select("virtual_slot", F.col("shard").alias("was")), "virtual_slot").where("shard != was")
+    return last if known and moved.isEmpty() else catalog.replace_table(MAP, edited)
+
+
+def sharded(docs: DataFrame, shards: int, catalog: Catalog) -> DataFrame:
     """Every document with its shard, for shards of nearly equal bytes.
 
-    Documents are spread by their ids, whatever their texts: copies of one text
-    may lie on different shards. Documents without an id share one slot.
+    The map of the last run is taken from ``catalog`` and edited, so documents
+    stay where they were unless their slot has to move. Documents are spread by
+    their ids, whatever their texts: copies of one text may lie on different
+    shards. Documents without an id, and rows that repeat one, share a slot.
     """
     records = stored(sized(docs), "sizes")
     totals = slot_totals(records)
-    slot_map = stored(rebalanced(first_map(docs.sparkSession, shards), totals, shards), "slot-map")
-    return assigned(records, totals, slot_map)
+    return assigned(records, totals, current_map(catalog, totals, shards))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mercado.sources.catalog import new_version, shared_root
 from mercado.sources.tables import read_table
@@ -28,7 +29,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_texts(table: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+def beside_row(table: DataFrame, columns: str) -> StructType:
+    """A schema of the table's ``row``, whatever its fields are called, and then ``columns``."""
+    return StructType([table.schema["row"], *StructType.fromDDL(columns)])
+
+
+def map_texts(table: DataFrame, function: Callable[[Iterator], Iterator], schema: str | StructType) -> DataFrame:
     """``table.mapInArrow`` in batches of bounded size, however long the texts are.
 
     Spark's own bound is 64 MB, which a task holds several times over, in

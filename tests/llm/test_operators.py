@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tempfile
 from collections import Counter, defaultdict
 from math import log10
 
@@ -15,6 +16,7 @@ from mercado.llm import (
     substring_dedup,
 )
 from mercado.llm.ngram_trie import EliasFano, NgramTrie
+from mercado.sources.catalog import catalog_for
 
 SPACES = " \t\n\v\f\r"
 
@@ -117,7 +119,12 @@ def test_mixture_meets_targets(docs, rows, nothing):
     found = mixing.mixture(docs).collect()
     size = {i: len(split(text)) for i, text, *_ in rows}
     assert {r.doc_id: r.size for r in found} == size
-    assert abs(sum({(r.source_size, r.target) for r in found} and {r.target for r in found}) - sum(size.values())) < 1e-6
+    sources, taken = {i: source for i, _, _, source, *_ in rows}, Counter()
+    target = {sources[r.doc_id]: r.target for r in found}
+    for r in found:
+        taken[sources[r.doc_id]] += r.taken
+    assert sum(target.values()) == pytest.approx(sum(size.values()))
+    assert all(abs(taken[s] - t) <= max(size.values()) for s, t in target.items())  # as near as whole documents come
     assert all(r.taken <= 3 * r.size and r.taken == r.copies * r.size for r in found)
     assert sorted(found) == sorted(mixing.mixture(docs).collect())
     assert mixing.mixed(docs).count() == sum(r.copies for r in found)
@@ -125,8 +132,8 @@ def test_mixture_meets_targets(docs, rows, nothing):
 
 
 def test_shards_are_even_and_slots_stay(docs, spark, nothing):
-    found = sharding.sharded(docs, 4).collect()
-    for shard in {r.shard for r in found}:
+    catalog = catalog_for(spark, tempfile.mkdtemp(), "shards")
+    for shard in (found := sharding.sharded(docs, 4, catalog).collect()) and {r.shard for r in found}:
         own = sorted(r.slot for r in found if r.shard == shard)
         assert own == list(range(len(own)))
     totals = spark.range(sharding.SLOTS).select(F.col("id").alias("virtual_slot"), (F.col("id") % 97 + 1000).alias("bytes"))
@@ -134,7 +141,20 @@ def test_shards_are_even_and_slots_stay(docs, spark, nothing):
     new = sharding.rebalanced(old, totals, 9).withColumnRenamed("shard", "to")
     moved = old.drop("version").join(new, "virtual_slot").where("shard != to").collect()
     assert {r.to for r in moved} == {8} and len(moved) < sharding.SLOTS / 8
-    assert sharding.sharded(nothing, 4).count() == 0
+    assert sharding.sharded(nothing, 4, catalog).count() == 0
+
+
+def test_documents_stay_on_their_shards(spark):
+    catalog = catalog_for(spark, tempfile.mkdtemp(), "shards")
+    table = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
+    before = {r.doc_id: r for r in sharding.sharded(table.where("doc_id < 3900"), 6, catalog).collect()}
+    load = Counter()
+    for r in before.values():
+        load[r.shard] += r.size
+    assert max(load.values()) - min(load.values()) < 200 and {r.version for r in before.values()} == {1}
+    assert {r.doc_id: r for r in sharding.sharded(table.where("doc_id < 3900"), 6, catalog).collect()} == before
+    after = {r.doc_id: r.shard for r in sharding.sharded(table, 6, catalog).collect()}
+    assert len(after) == 4000 and sum(after[i] != r.shard for i, r in before.items()) < 0.05 * len(before)
 
 
 def test_repeated_passages(docs, rows, nothing):
@@ -164,6 +184,29 @@ def test_fingerprints(docs, rows, nothing):
     assert fingerprints.fingerprinted(nothing).count() == 0
 
 
+def test_anchors_are_closed_syncmers(docs, rows):
+    size, part = fingerprints.RUN, fingerprints.PART
+
+    def order(data):  # the rank of a 4-byte part
+        x = int.from_bytes(data, "little") * 0x9E3779B1 % 2**32
+        return (x ^ x >> 15) * 0x85EBCA77 % 2**32
+
+    found = {r.doc_id: r.anchors for r in fingerprints.anchored(docs).collect()}
+    hashes = {}
+    for i, text, *_ in rows:
+        data = (text or "").encode()
+        want = []
+        for at in range(len(data) - size + 1):
+            ranks = [order(data[k : k + part]) for k in range(at, at + size - part + 1)]
+            if min(ranks) in (ranks[0], ranks[-1]):
+                want.append(at)
+        assert [a.position for a in found[i]] == want
+        for a in found[i]:
+            assert hashes.setdefault(data[a.position : a.position + size], a.hash) == a.hash
+    same = fingerprints.likeness([(1, 0), (2, 9), (3, 20)], [(2, 4), (3, 1), (4, 7)])
+    assert same == 1 / 4  # 2 and 3 are shared, but not in the same order
+
+
 def test_language_model(docs, rows, nothing):
     held_out = F.col("doc_id") % 7 == 2
     counts = Counter(w for i, text, *_ in rows if i % 7 != 2 for w in [*(x.lower() for x in split(text)), None])
@@ -208,6 +251,15 @@ def test_quality_classifier_learns(spark):
     assert sum(r.predicted == r.quality for r in found) >= 0.95 * len(found)
 
 
+def test_quality_classifier_without_labels_or_with_like_named_columns(spark, docs, nothing):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    assert quality_model.scored(nothing, labels).count() == 0
+    assert {r.score for r in quality_model.scored(docs, labels.limit(0)).collect()} == {0.5}
+    extra = docs.withColumns({"quality": F.lit(1), "of": F.lit("x"), "a.b": F.lit(2)})
+    assert sorted(quality_model.scored(extra, labels).collect()) == sorted(quality_model.scored(docs, labels).collect())
+    assert near_dedup.one_of_each(extra).columns == extra.columns
+
+
 def test_n_best_segmentations(docs, rows, nothing):
     words = segmentation.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE))
 
@@ -226,4 +278,5 @@ def test_n_best_segmentations(docs, rows, nothing):
         assert [score[k], *(v["score"] for v in variants[k])] == pytest.approx(want)
         assert words.decode(ids[ends[k] : ends[k + 1]].tolist()) == text.encode()
     assert all(r.exact for r in segmentation.encoded(docs).collect())
+    assert {(r.n_pieces, r.score) for r in segmentation.encoded(docs.where("doc_id < 2").coalesce(1)).collect()} == {(0, 0.0)}
     assert segmentation.encoded(nothing).count() == 0
