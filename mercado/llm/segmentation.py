@@ -1,8 +1,9 @@
 """Encoding texts with a SentencePiece vocabulary: the N best segmentations, and decoding.
 
 A text is cut before every space and around every newline; no piece crosses
-such a cut, so segments are independent. Forward Viterbi runs over all
-distinct segments of a batch at once and yields the best and second-best score
+such a cut, so segments are independent. Long segments, as in scripts without
+spaces, are also cut wherever no piece reaches across. Forward Viterbi runs over
+all distinct segments of a batch at once and yields the best and second-best score
 of each. Only the few segments whose second choice costs least can differ
 among a text's N best segmentations; a backward A* search over their lattices,
 with the forward scores as its exact heuristic, lists them in order.
@@ -19,14 +20,18 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mercado.llm.tables import map_texts
+from mercado.llm.tables import beside_row, map_texts
 from mercado.llm.text import pieces, ranges, rows_of, running_sums, span_hashes, sum_hashes, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 BYTE_COST = 10.0
-LONG = 48  # longer segments are scored one by one
+LONG = 48  # longer segments are cut further; those that pieces hold together are scored one by one
+TAIL = 3  # bytes by which the pieces that end somewhere are looked up
+HEAD = 4  # bytes by which the longer pieces are looked for
 NEVER = -1e30
 
 SCHEMA = (
@@ -38,13 +43,14 @@ SCHEMA = (
 class PieceTable:
     """Pieces by hash: sorted, with a directory of the leading bits."""
 
-    def __init__(self, hashes: np.ndarray, ids: np.ndarray, scores: np.ndarray, lengths: list[int]):
+    def __init__(self, hashes: np.ndarray, ids: np.ndarray, scores: np.ndarray, lengths: list[int], heads: np.ndarray):
         by = np.argsort(hashes)
         self.hashes = np.append(hashes[by], np.uint64(0))
         self.ids, self.scores = np.append(ids[by], -1), np.append(scores[by], NEVER)
         leading = (hashes[by] >> np.uint64(44)).astype(np.int64)
         self.first = np.searchsorted(leading, np.arange(1 << 20)).astype(np.int32)
         self.most, self.lengths = int(np.bincount(leading).max()), lengths
+        self.heads = heads
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's place in ``ids`` and ``scores``, the last one if there is no such piece."""
@@ -55,6 +61,24 @@ class PieceTable:
             np.copyto(found, near, where=self.hashes[near] == hashes)
         return found
 
+    def seams(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Where the given segments fall apart: positions inside them that no piece reaches across."""
+        at = ranges(starts, stops - starts)
+        room = np.repeat(stops, stops - starts) - at
+        sums, across = running_sums(data), np.zeros(len(data) + 1, np.int32)
+        for length in self.lengths[1:]:
+            if length == HEAD:  # few positions begin a longer piece
+                fits = room >= HEAD
+                at, room = at[fits], room[fits]
+                likely = np.isin(sum_hashes(sums, at, at + HEAD), self.heads)
+                at, room = at[likely], room[likely]
+            begins = at[room >= length]
+            begins = begins[self.find(sum_hashes(sums, begins, begins + length)) < len(self.ids) - 1]
+            across[begins + 1] += 1
+            across[begins + length] -= 1
+        inside = ranges(starts + 1, stops - starts - 1)
+        return inside[np.cumsum(across)[inside] == 0]
+
 
 class Vocabulary:
     """The pieces as bytes (a leading space for the word mark), with log probabilities by rank.
@@ -82,7 +106,10 @@ class Vocabulary:
                     self.score[i] = -math.log(2.0 - model.get_score(i))
         # Multiples of a power of two add up exactly, so equally good paths tie in the search.
         self.score = {i: round(s * 2**20) / 2**20 for i, s in self.score.items()}
-        self.longest = max(map(len, self.ids))
+        ending: dict[bytes, set[int]] = {}
+        for piece in self.ids:
+            ending.setdefault(piece[-TAIL:], set()).add(len(piece))
+        self.sizes = {tail: sorted(sizes, reverse=True) for tail, sizes in ending.items()}
 
     def table(self) -> PieceTable:
         found = self.ids | {bytes([b]): i for b, i in enumerate(self.byte_ids) if bytes([b]) not in self.ids}
@@ -90,11 +117,15 @@ class Vocabulary:
         ends = np.cumsum([len(p) for p in found])
         starts = np.concatenate([[0], ends[:-1]])
         hashes = span_hashes(np.frombuffer(b"".join(found), np.uint8), starts, ends)
-        return PieceTable(hashes, ids, np.array([self.score[i] for i in ids]), sorted({len(p) for p in found}))
+        heads = b"".join({p[:HEAD] for p in found if len(p) >= HEAD})
+        at = np.arange(0, len(heads), HEAD)
+        heads = span_hashes(np.frombuffer(heads, np.uint8), at, at + HEAD)
+        return PieceTable(hashes, ids, np.array([self.score[i] for i in ids]), sorted({len(p) for p in found}), heads)
 
     def arcs(self, segment: bytes, end: int):
         """(start, id, score) of every piece that ends at ``end``."""
-        for start in range(max(0, end - self.longest), end):
+        sizes = set(self.sizes.get(segment[max(end - TAIL, 0) : end], ())) | set(range(1, TAIL))
+        for start in sorted(end - size for size in sizes if size <= end):
             i = self.ids.get(segment[start:end])
             if i is None and end - start == 1:
                 i = self.byte_ids[segment[start]]
@@ -200,6 +231,11 @@ def encode_batch(texts: pa.Array, vocabulary: Vocabulary, table: PieceTable, n_b
     cut[offsets[:-1][filled]] = True
     starts = np.flatnonzero(cut)
     stops = np.append(starts[1:], len(data))
+    long = stops - starts > LONG
+    if long.any():
+        cut[table.seams(data, starts[long], stops[long])] = True
+        starts = np.flatnonzero(cut)
+        stops = np.append(starts[1:], len(data))
     rows = rows_of(starts, offsets)
 
     _, first, same = np.unique(span_hashes(data, starts, stops), return_index=True, return_inverse=True)
@@ -288,6 +324,51 @@ def encoded(docs: DataFrame, model_file: str | None = None, n_best: int = 4) ->
     return map_texts(docs.select("doc_id", "text"), run, SCHEMA)
 
 
+def decode_batch(encodings: pa.Array, spelled: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts of lists of ids; piece ``i`` is ``spelled[ends[i] : ends[i + 1]]``, the last one empty."""
+    n = pc.fill_null(pc.list_value_length(encodings), 0).to_numpy(zero_copy_only=False)
+    ids = pc.fill_null(encodings.flatten(), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+    nothing = len(ends) - 2
+    ids = np.where((ids >= 0) & (ids < nothing), ids, nothing)
+    size = ends[ids + 1] - ends[ids]
+    data = spelled[ranges(ends[ids], size)]
+    at = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(n)])]
+    begins = at[:-1][np.diff(at) > 0]
+    begins = begins[data[begins] == 32]  # encoding puts a space in front
+    data = np.delete(data, begins)
+    at = at - np.searchsorted(begins, at)
+    texts = pa.LargeStringArray.from_buffers(len(n), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data))
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:  # ids that end within a letter
+        texts = pa.array([data[a:b].tobytes().decode(errors="replace") for a, b in zip(at, at[1:])], pa.large_string())
+    return pc.if_else(encodings.is_valid(), texts, None).cast(pa.string())
+
+
+def decoded(encodings: DataFrame, column: str = "ids", model_file: str | None = None) -> DataFrame:
+    """The rows of ``encodings`` as ``row``, and the ``text`` that the ids in ``column`` stand for.
+
+    The exact reverse of ``encoded``, and of any other segmentation with the same
+    vocabulary. Null ids give a null text, no ids an empty one. Nulls among the
+    ids, control pieces and numbers outside the vocabulary add nothing; bytes
+    that form no letter become U+FFFD. Each row counts by itself, so repeated
+    rows stay, and no rows give none.
+    """
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    text = Vocabulary(path).text
+    parts = [text.get(i, b"") for i in range(max(text) + 1)] + [b""]
+    ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+    shared = encodings.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(parts), np.uint8), ends))
+
+    def run(batches):
+        for batch in batches:
+            yield pa.record_batch({"row": batch.column("row"), "text": decode_batch(batch.column("ids"), *shared.value)})
+
+    every = F.struct(*[F.col(f"`{c}`") for c in encodings.columns]).alias("row")
+    table = encodings.select(every, F.col(f"`{column}`").cast("array<int>").alias("ids"))
+    return map_texts(table, run, beside_row(table, "text string"))
+
+
 VARIANTS = pa.list_(
     pa.struct(
         [

@@ -280,3 +280,34 @@ def test_n_best_segmentations(docs, rows, nothing):
     assert all(r.exact for r in segmentation.encoded(docs).collect())
     assert {(r.n_pieces, r.score) for r in segmentation.encoded(docs.where("doc_id < 2").coalesce(1)).collect()} == {(0, 0.0)}
     assert segmentation.encoded(nothing).count() == 0
+
+
+def test_text_without_spaces_has_the_same_segmentations():
+    words = segmentation.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE))
+    rng = np.random.default_rng(4)
+    # Random letters of several scripts, and runs that pieces hold together.
+    texts = ["".join(map(chr, rng.integers(low, low + 200, 150))) for low in (0x4E00, 0x0430, 0x0620, 0x21)]
+    texts += ["=" * 300, "é" * 70, "internationalisation" * 9, "x\n" + "中文" * 40 + " end"]
+    ids, ends, score, variants = segmentation.encode_batch(pa.array(texts), words, words.table(), 4)
+    for k, text in enumerate(texts):
+        want = [total for total, _ in words.n_best([b" " + text.encode()], 4)] if "\n" not in text else None
+        found = ids[ends[k] : ends[k + 1]].tolist()
+        assert want is None or [score[k], *(v["score"] for v in variants[k])] == pytest.approx(want)
+        assert words.decode(found) == text.encode()
+        for variant in variants[k]:
+            other = list(found)
+            for change in reversed(variant["changes"]):
+                other[change["start"] : change["start"] + change["length"]] = change["ids"]
+            assert words.decode(other) == text.encode()
+
+
+def test_decoding_gives_the_texts_back(docs, rows, spark, nothing):
+    texts = {r.row.doc_id: r.text for r in segmentation.decoded(segmentation.encoded(docs)).collect()}
+    assert texts == {i: text or "" for i, text, *_ in rows}
+    words = segmentation.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE))
+    the, [first, second] = words.ids[b" the"], [words.byte_ids[b] for b in "é".encode()]
+    odd = [(None, "a"), ([], "b"), ([the, None, -5, 10**9, 0, the], "c"), ([the, first], "d"), ([first, second], "e"), ([the], "f"), ([the], "f")]
+    table = spark.createDataFrame(odd, "`my.ids` array<int>, row string").coalesce(1)
+    found = [(r.row.row, r.text) for r in segmentation.decoded(table, "my.ids").collect()]
+    assert found == [("a", None), ("b", ""), ("c", "the the"), ("d", "the\ufffd"), ("e", "é"), ("f", "the"), ("f", "the")]
+    assert segmentation.decoded(segmentation.encoded(nothing)).count() == 0
