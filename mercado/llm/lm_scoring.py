@@ -2,22 +2,23 @@
 
 The model gives a word w after the words v u the probability
 
-    (a r c(vuw) + s c(uw) + m p(w)) / (a r c(vu) + s c(u) + m),   p(w) = (c(w) + 1) / (N + V + 1)
+    (c(vuw) + M q(w|u)) / (c(vu) + M),   q(w|u) ~ (c(uw) + B p(w)) / (c(u) + B),   p(w) = (c(w) + 1) / (N + V + 1)
 
-with c counting n-grams of the training documents, and r and s scaling the
-counts of contexts seen more than ``m`` times down to ``m``. It sums to one over the
-words, and its logarithm is a difference of two terms: one depends on counts
+with c counting n-grams of the training documents. B and M, how much a shorter
+context weighs, follow from how often u itself occurs, not from the size of the
+corpus: a passage seen once before stands out however much else was read.
+
+The probabilities sum to one over the words, and their logarithm is a difference of two terms: one depends on counts
 that end in w, the other on counts that end in u. Every token is therefore
 sent once, to the shard of its own word, with the two words before it. The
 shard counts the training tokens, builds a trie over them (from a word back to
 what precedes it), looks all tokens up and returns sums per document. Nothing
-is ever held for the whole corpus, however large the model.
+is ever held for the whole corpus but a table of fixed size with the rough count
+of each word, from which both terms take B and M. Words that share a cell of it
+count as the more frequent one; as both terms read the same cell, the sum stays one.
 
 Very frequent words (at least one token in ten thousand, so never more than
-ten thousand words) are spread over the shards by the word before them. As
-contexts they weigh no more than ``m``, which is the same share of all tokens.
-The same holds for pairs of words; those seen more than ``m`` times, again at
-most ten thousand, are counted beforehand and sent to all shards.
+ten thousand words) are spread over the shards by the word before them.
 """
 
 from __future__ import annotations
@@ -29,35 +30,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercado.functions.sizing import partitions_for
 from mercado.llm.ngram_trie import STEP, EliasFano, NgramTrie, quantised
 from mercado.llm.text import LOWER, lists, mix, pieces, span_hashes, text_bytes, words
 
 FREQUENT = 1e-4
-TRIGRAM_WEIGHT = 4.0
+SHARD_BYTES = 24 << 20
+CELL_BITS = 24
+# How much shorter contexts weigh after a word seen c times: factor * (c + 1) ** power.
+SINGLE_WORDS = 10.0, 0.8
+ONE_WORD = 0.5, 0.4
 PIECE = 8 << 20
 MOST_ROWS = 30_000
 END, START = np.uint64(1), np.uint64(2)
 
 
+def rough(counts: np.ndarray) -> np.ndarray:
+    """Counts as one byte each: eighths of their binary logarithm."""
+    return np.minimum(np.rint(8 * np.log2(counts + 1.0)), 255).astype(np.uint8)
+
+
+_COUNTS = 2.0 ** (np.arange(256) / 8)
+#: By rough count of a word: B, and what the counts after that word alone are multiplied by.
+SINGLES = SINGLE_WORDS[0] * _COUNTS ** SINGLE_WORDS[1]
+SCALE = ONE_WORD[0] * _COUNTS ** ONE_WORD[1] / (_COUNTS - 1 + SINGLES)
+
+
 @dataclass
 class Totals:
-    """What every shard needs: tokens, different tokens, training documents, and the counts of frequent words and pairs."""
+    """What every shard needs: tokens, different tokens, training documents, the frequent words' counts, and all words' rough ones."""
 
     tokens: int
     kinds: int
     documents: int
     frequent: np.ndarray
     counts: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
-
-    @property
-    def weight(self) -> float:
-        return max(FREQUENT * self.tokens, 1.0)
+    cells: np.ndarray
 
     def count(self, hashes: np.ndarray) -> np.ndarray:
         """The counts of frequent words, 0 for others."""
-        return found_counts(self.frequent, self.counts, hashes)
+        if not len(self.frequent):
+            return np.zeros(len(hashes))
+        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == hashes, self.counts[at], 0)
+
+    def rough(self, hashes: np.ndarray) -> np.ndarray:
+        """The rough counts of words, of whose hashes only the low bits are needed."""
+        return self.cells[hashes & np.uint64((1 << CELL_BITS) - 1)]
+
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of words by themselves."""
+        return (counts + 1.0) / (self.tokens + self.kinds + 1)
 
     def brief(self, hashes: np.ndarray) -> np.ndarray:
         """Sixteen bits for each word: a frequent one's number, or fifteen bits of the hash, and which of both."""
@@ -66,19 +89,6 @@ class Totals:
         return (np.where(often, at.astype(np.uint64), hashes >> np.uint64(49)) << np.uint64(1) | often).astype(np.uint16)
 
 
-def found_counts(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The counts of the wanted keys, 0 for those that the sorted ``keys`` lack."""
-    if not len(keys):
-        return np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, counts[at], 0)
-
-
-def pair_keys(earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Two neighbouring words as tokens carry them: 32 bits of the later one, 16 of the earlier."""
-    return (before & np.uint64(0xFFFFFFFF)) << np.uint64(16) | earlier.astype(np.uint64)
-
-
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes (ASCII case ignored) with an end token after each row's last, and their rows."""
     data, offsets = text_bytes(texts)
@@ -96,14 +106,15 @@ def parts(batches):
 
 
 def corpus_totals(docs: DataFrame, shards: int) -> Totals:
-    """One pass over the training documents, counted per word on the word's shard."""
+    """One pass over the training documents, counted per word where the word's cell is."""
+    cell_bits = CELL_BITS - min((shards - 1).bit_length(), CELL_BITS)  # of the cells of one shard
 
     def count(batches):
         for piece in parts(batches):
             token, n = np.unique(token_stream(piece.column("text"))[0], return_counts=True)
-            shard = (token % np.uint64(shards)).astype(np.int64)
+            shard = ((token & np.uint64((1 << CELL_BITS) - 1)) >> np.uint64(cell_bits)).astype(np.int64)
             by = np.argsort(shard, kind="stable")
-            size = np.bincount(shard, minlength=shards)
+            size = np.bincount(shard)
             present = np.flatnonzero(size)
             ends = np.concatenate([[0], np.cumsum(size[present])])
             yield pa.RecordBatch.from_arrays(
@@ -115,45 +126,29 @@ def corpus_totals(docs: DataFrame, shards: int) -> Totals:
         word, at = np.unique(table["words"].combine_chunks().flatten().to_numpy(), return_inverse=True)
         n = np.bincount(at, table["n"].combine_chunks().flatten().to_numpy()).astype(np.int64)
         often = n >= FREQUENT * n.sum()
-        return pa.table({"kinds": [len(n)], "tokens": [int(n.sum())], "words": [word[often]], "n": [n[often]]})
+        cells = np.zeros(1 << cell_bits, np.uint8)
+        np.maximum.at(cells, word & ((1 << cell_bits) - 1), rough(n))
+        return pa.table({
+            "shard": table["shard"][:1], "kinds": [len(n)], "tokens": [int(n.sum())],
+            "words": [word[often]], "n": [n[often]], "cells": [cells.tobytes()],
+        })
 
     sums = docs.mapInArrow(count, "shard long, words array<long>, n array<int>").groupBy("shard")
-    rows = sums.applyInArrow(add, "kinds long, tokens long, words array<long>, n array<long>").collect()
+    rows = sums.applyInArrow(
+        add, "shard long, kinds long, tokens long, words array<long>, n array<long>, cells binary"
+    ).collect()
     tokens = sum(r.tokens for r in rows)
     found = sorted((w % (1 << 64), n) for r in rows for w, n in zip(r.words, r.n) if n >= FREQUENT * tokens)
     ending = next((n for w, n in ((w % (1 << 64), n) for r in rows for w, n in zip(r.words, r.n)) if w == int(END)), None)
     documents = ending if ending is not None else docs.count()
     if documents >= FREQUENT * tokens and documents:
         found = sorted([*found, (int(START), documents)])
-    frequent = np.array([w for w, _ in found], np.uint64)
-    none = np.empty(0, np.uint64)
-    totals = Totals(tokens, sum(r.kinds for r in rows), documents, frequent, np.array([n for _, n in found], float), none, none)
-    totals.pairs, totals.pair_counts = frequent_pairs(docs, totals)
-    return totals
-
-
-def frequent_pairs(docs: DataFrame, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of words seen more than ``weight`` times, in sorted order, and their counts.
-
-    Both words of such a pair are frequent, so only pairs of frequent words are counted.
-    """
-
-    def count(batches):
-        for piece in parts(batches):
-            token, row = token_stream(piece.column("text"))
-            first = np.concatenate([[True], row[1:] != row[:-1]])
-            before = np.where(first, START, np.concatenate([[START], token[:-1]]))
-            often = (totals.count(token) > 0) & (totals.count(before) > 0) & (token != END)
-            pair, n = np.unique(pair_keys(totals.brief(before[often]), token[often]), return_counts=True)
-            yield pa.record_batch({"pair": pair.view(np.int64), "n": n})
-
-    sums = docs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = {r.pair % (1 << 64): r.n for r in sums.where(F.col("n") > totals.weight).collect()}
-    if totals.documents > totals.weight:
-        start = np.array([START])
-        found[int(pair_keys(totals.brief(start), start)[0])] = totals.documents
-    keys = sorted(found)
-    return np.array(keys, np.uint64), np.array([found[k] for k in keys], float)
+    cells = np.zeros(1 << CELL_BITS, np.uint8)
+    for r in rows:
+        cells[r.shard << cell_bits : (r.shard + 1) << cell_bits] = np.frombuffer(r.cells, np.uint8)
+    cells[int(START)] = rough(np.array(documents))
+    frequent, counts = np.array([w for w, _ in found], np.uint64), np.array([n for _, n in found], float)
+    return Totals(tokens, sum(r.kinds for r in rows), documents, frequent, counts, cells)
 
 
 def routed(docs: DataFrame, totals: Totals, shards: int) -> DataFrame:
@@ -199,55 +194,44 @@ def routed(docs: DataFrame, totals: Totals, shards: int) -> DataFrame:
 
 def build(totals: Totals, word: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[NgramTrie, np.ndarray]:
     """The trie over training tokens, and the count of each word in it."""
-    m = totals.weight
     known, at, count = np.unique(word, return_inverse=True, return_counts=True)
     overall = totals.count(known)
     count = np.where(overall > 0, overall, count).astype(float)
-    alone = m * (count + 1) / (totals.tokens + totals.kinds + 1)
-    as_context = np.minimum(count, m) + m
+    alone = totals.alone(count)
+    of = totals.rough(known)
+    as_context = SCALE[of] * (count + SINGLES[of])
     levels = [(EliasFano.of(known), quantised(np.log10(alone)), quantised(np.log10(as_context)))]
 
     pair, at, n = np.unique(NgramTrie.keys(at, before, 1), return_inverse=True, return_counts=True)
-    parent, context = (pair >> np.uint64(32)).astype(np.int64), pair & np.uint64(0xFFFFFFFF)
-    often = found_counts(*_short(totals), context)
-    weight = np.where(often > 0, np.minimum(m / np.maximum(often, 1), 1.0), 1.0)
-    after = weight * n + alone[parent]
-    norm = TRIGRAM_WEIGHT * np.minimum(n, m) + as_context[parent]
-    levels.append((EliasFano.of(pair), quantised(np.log10(after)), quantised(np.log10(norm))))
+    parent, of = (pair >> np.uint64(32)).astype(np.int64), totals.rough(pair)
+    after = SCALE[of] * (n + SINGLES[of] * alone[parent])
+    levels.append((EliasFano.of(pair), quantised(np.log10(after)), quantised(np.log10(n + as_context[parent]))))
 
     triple, n = np.unique(NgramTrie.keys(at, earlier.astype(np.uint64), 2), return_counts=True)
-    parent = (triple >> np.uint64(16)).astype(np.int64)
-    seen = found_counts(totals.pairs, totals.pair_counts, pair_keys(triple & np.uint64(0xFFFF), context[parent]))
-    full = np.log10(after[parent] + TRIGRAM_WEIGHT * n * m / np.maximum(seen, m))
+    full = np.log10(n + after[(triple >> np.uint64(16)).astype(np.int64)])
     levels.append((EliasFano.of(triple), quantised(full), np.zeros(0, np.int16)))
     return NgramTrie(levels), count
 
 
-def _short(totals: Totals) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent words by the 32 bits that tokens carry of the word before them."""
-    short = totals.frequent & np.uint64(0xFFFFFFFF)
-    by = np.argsort(short)
-    return short[by], totals.counts[by]
-
-
 def look_up(totals: Totals, trie: NgramTrie, count: np.ndarray, word, before, earlier):
     """Each token's count and its part of the text's log probability."""
     (words_, gain, norm), (pairs, pair_gain, pair_norm), (triples, full, _) = trie.levels
     one = words_.find(word)
     two = np.where(one >= 0, pairs.find(NgramTrie.keys(np.maximum(one, 0), before, 1)), -1)
     three = np.where(two >= 0, triples.find(NgramTrie.keys(np.maximum(two, 0), earlier.astype(np.uint64), 2)), -1)
-    m = totals.weight
-    up = np.where(three >= 0, _at(full, three, 0), np.where(two >= 0, _at(pair_gain, two, 0), _at(gain, one, 0)))
-    down = np.where(two >= 0, _at(pair_norm, two, 0), _at(norm, one, 0))
-    c = np.where(one >= 0, _at(count, one, 0), totals.count(word))
+    c = np.where(one >= 0, _at(count, one), totals.count(word))
     new = one < 0  # a frequent word can be missing here and known to other shards
-    up[new] = np.log10(m * (c[new] + 1) / (totals.tokens + totals.kinds + 1)) / STEP
-    down[new] = np.log10(np.minimum(c[new], m) + m) / STEP
-    return c, (up - np.where(word == END, 0, down)) * STEP
+    up, down = _at(gain, one) * STEP, np.where(two >= 0, _at(pair_norm, two), _at(norm, one)) * STEP
+    up[new] = np.log10(totals.alone(c[new]))
+    up += np.log10(SCALE * SINGLES)[totals.rough(before)]
+    up = np.where(three >= 0, _at(full, three) * STEP, np.where(two >= 0, _at(pair_gain, two) * STEP, up))
+    of = totals.rough(word[new])
+    down[new] = np.log10(SCALE[of] * (c[new] + SINGLES[of]))
+    return c, up - np.where(word == END, 0, down)
 
 
-def _at(values: np.ndarray, places: np.ndarray, missing: float) -> np.ndarray:
-    return np.where(places >= 0, np.append(values, 0)[places].astype(float), float(missing))
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.append(values, 0)[places].astype(float)
 
 
 def scored(docs: DataFrame, held_out) -> DataFrame:
@@ -260,7 +244,7 @@ def scored(docs: DataFrame, held_out) -> DataFrame:
     cannot be named and are left out; ids should be unique.
     """
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = partitions_for(docs.select("text"), SHARD_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     docs = docs.select("doc_id", F.col("doc_id").alias("doc"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     docs = docs.where("doc_id is not null")
     totals = corpus_totals(docs.where("not held_out").select("text"), shards)
@@ -299,7 +283,8 @@ def scored(docs: DataFrame, held_out) -> DataFrame:
         .groupBy("home").applyInArrow(total, "doc_id long, n_tokens long, n_known long, base double, part double")
     )
     each = float(np.log10(totals.tokens + totals.kinds + 1.0))
-    start = float(np.log10((TRIGRAM_WEIGHT + 1) * min(totals.documents, totals.weight) + totals.weight))
+    of = totals.cells[int(START)]
+    start = float(np.log10(totals.documents + SCALE[of] * (totals.documents + SINGLES[of])))
     return sums.select(
         "doc_id", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * each).alias("base_score"), (F.col("part") - start).alias("score"),

@@ -4,7 +4,7 @@ import hashlib
 import os
 import tempfile
 from collections import Counter, defaultdict
-from math import log10
+from math import log10, log2
 
 import numpy as np
 import pyarrow as pa
@@ -226,11 +226,43 @@ def test_language_model_uses_both_words_before(spark):
     found = {r.doc_id: r.score for r in lm_scoring.scored(table, F.col("doc_id") >= 50).collect()}
     count = Counter({"b": 100, **dict.fromkeys(["a", "c", "d", "e", None], 50)})
     p = lambda w: (count[w] + 1) / (350 + 6 + 1)
-    # Each context counts as one: the pair four times, the word once, single words once.
-    after = {"c": [(4 + 1 + p("a")) / 6, (4 + 1 + p("b")) / 6, (4 + 0.5 + p("c")) / 6, (0 + 0 + p(None)) / 6]}
-    after["e"] = [*after["c"][:2], (0 + 0.5 + p("e")) / 6, (4 + 1 + p(None)) / 6]
-    assert found[50] == pytest.approx(sum(map(log10, after["c"])), abs=0.01)
-    assert found[51] == pytest.approx(sum(map(log10, after["e"])), abs=0.01)
+    seen = count | {"start": 50}
+
+    def part(n):  # how much single words weigh after a word seen n times, and what its followers' counts are scaled by
+        size = 2 ** (round(8 * log2(n + 1)) / 8)
+        return 10 * size**0.8, 0.5 * size**0.4 / (size - 1 + 10 * size**0.8)
+
+    def after(words, triple, pair, context, w):  # counts of (v, u, w), (u, w), (v, u), and of u
+        singles, scale = part(seen[words])
+        return (triple + scale * (pair + singles * p(w))) / (context + scale * (seen[words] + singles))
+
+    begin = [after("start", 50, 50, 50, "a"), after("a", 50, 50, 50, "b")]
+    assert found[50] == pytest.approx(sum(map(log10, [*begin, after("b", 50, 50, 50, "c"), after("c", 0, 0, 50, None)])), abs=0.01)
+    assert found[51] == pytest.approx(sum(map(log10, [*begin, after("b", 0, 50, 50, "e"), after("e", 50, 50, 50, None)])), abs=0.01)
+
+
+def test_same_evidence_counts_as_much_in_a_larger_corpus(spark):
+    rng = np.random.default_rng(8)
+    # Made-up texts: passages on a subject of their own among many others.
+    passages = [" ".join(f"p{i}" for i in rng.integers(0, 500, 100)) for _ in range(20)]
+    others = [" ".join(f"w{i}" for i in rng.zipf(1.3, 100)) for _ in range(4000)]
+
+    def gain(n):  # over single words, a token, of passages seen once before
+        table = spark.createDataFrame([*enumerate(passages + others[:n]), *enumerate(passages, 10_000)], "doc_id long, text string")
+        held = [r for r in lm_scoring.scored(table, F.col("doc_id") >= 10_000).collect() if r.doc_id >= 10_000]
+        return sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+
+    assert gain(4000) > gain(400) > 1.5
+
+
+@pytest.mark.parametrize("n, top", [(0, 9), (1, 5), (1, 2**64 - 1), (64, 63), (64, 128), (3000, 1 << 20), (3000, 2**64 - 1)])
+def test_coded_levels_are_searched_exactly(n, top):
+    rng = np.random.default_rng(n)
+    draw = lambda size: rng.integers(0, top, size, np.uint64, endpoint=True)
+    values = np.unique(draw(n))
+    wanted = np.concatenate([values, values + np.uint64(1), draw(500), np.array([0, 2**64 - 1], np.uint64)])
+    place = {int(v): i for i, v in enumerate(values)}
+    assert EliasFano.of(values).find(wanted).tolist() == [place.get(int(w), -1) for w in wanted]
 
 
 def test_trie_can_be_mapped(tmp_path):
