@@ -8,14 +8,15 @@ with c counting n-grams of the training documents. B and M, how much a shorter
 context weighs, follow from how often u itself occurs, not from the size of the
 corpus: a passage seen once before stands out however much else was read.
 
-The probabilities sum to one over the words, and their logarithm is a difference of two terms: one depends on counts
-that end in w, the other on counts that end in u. Every token is therefore
-sent once, to the shard of its own word, with the two words before it. The
-shard counts the training tokens, builds a trie over them (from a word back to
-what precedes it), looks all tokens up and returns sums per document. Nothing
-is ever held for the whole corpus but a table of fixed size with the rough count
-of each word, from which both terms take B and M. Words that share a cell of it
-count as the more frequent one; as both terms read the same cell, the sum stays one.
+The probabilities sum to at most one over the words, and their logarithm is a
+difference of two terms: one depends on counts that end in w, the other on
+counts that end in u. Every token is therefore sent once, to the shard of its
+own word, with the two words before it. The shard counts the training tokens,
+builds a trie over them (from a word back to what precedes it), looks all tokens
+up and returns sums per document. Nothing is held for the whole corpus but a
+table of fixed size with the rough count of each word, from which both terms
+take B and M. Words that share a cell of it count as the more frequent one;
+both terms read the same cell, so the sum doesn't change.
 
 Very frequent words (at least one token in ten thousand, so never more than
 ten thousand words) are spread over the shards by the word before them.
@@ -42,6 +43,7 @@ SINGLE_WORDS = 10.0, 0.8
 ONE_WORD = 0.5, 0.4
 PIECE = 8 << 20
 MOST_ROWS = 30_000
+TOGETHER = 1 << 20  # tokens looked up at once
 END, START = np.uint64(1), np.uint64(2)
 
 
@@ -202,12 +204,14 @@ def build(totals: Totals, word: np.ndarray, before: np.ndarray, earlier: np.ndar
     as_context = SCALE[of] * (count + SINGLES[of])
     levels = [(EliasFano.of(known), quantised(np.log10(alone)), quantised(np.log10(as_context)))]
 
-    pair, at, n = np.unique(NgramTrie.keys(at, before, 1), return_inverse=True, return_counts=True)
+    at = NgramTrie.keys(at, before, 1)  # one array of all tokens at a time
+    pair, at, n = np.unique(at, return_inverse=True, return_counts=True)
     parent, of = (pair >> np.uint64(32)).astype(np.int64), totals.rough(pair)
     after = SCALE[of] * (n + SINGLES[of] * alone[parent])
     levels.append((EliasFano.of(pair), quantised(np.log10(after)), quantised(np.log10(n + as_context[parent]))))
 
-    triple, n = np.unique(NgramTrie.keys(at, earlier.astype(np.uint64), 2), return_counts=True)
+    at = NgramTrie.keys(at, earlier, 2)
+    triple, n = np.unique(at, return_counts=True)
     full = np.log10(n + after[(triple >> np.uint64(16)).astype(np.int64)])
     levels.append((EliasFano.of(triple), quantised(full), np.zeros(0, np.int16)))
     return NgramTrie(levels), count
@@ -254,16 +258,21 @@ def scored(docs: DataFrame, held_out) -> DataFrame:
         totals = shared.value
         flat = lambda c: table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         word = np.repeat(flat("words").view(np.uint64), flat("n"))
-        before, earlier = flat("before").view(np.uint32).astype(np.uint64), flat("earlier").view(np.uint16)
+        before, earlier = flat("before").view(np.uint32), flat("earlier").view(np.uint16)
         ids, held = flat("docs"), flat("held_out")
         n_docs = table["docs"].combine_chunks().value_lengths().to_numpy()
         n_tokens = table["doc"].combine_chunks().value_lengths().to_numpy()
-        doc = flat("doc").astype(np.int64) + np.repeat(np.cumsum(n_docs) - n_docs, n_tokens)
+        doc = np.repeat((np.cumsum(n_docs) - n_docs).astype(np.int32), n_tokens)
+        doc += flat("doc")
         learn = ~held[doc]
         trie, count = build(totals, word[learn], before[learn], earlier[learn])
-        c, part = look_up(totals, trie, count, word, before, earlier)
+        sums = np.zeros((4, len(ids)))
+        for start in range(0, len(word), TOGETHER):
+            some = slice(start, start + TOGETHER)
+            c, part = look_up(totals, trie, count, word[some], before[some], earlier[some])
+            for total, x in zip(sums, (np.ones(len(c)), c > 0, np.log10(c + 1), part)):
+                total += np.bincount(doc[some], x, minlength=len(ids))
         ends = np.concatenate([[0], np.cumsum(n_docs)])
-        sums = [np.bincount(doc, x, minlength=len(ids)) for x in (np.ones(len(doc)), c > 0, np.log10(c + 1), part)]
         return pa.table(
             {
                 "home": table["home"], "docs": table["docs"], "n": lists(sums[0].astype(np.int32), ends),
