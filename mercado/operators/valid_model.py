@@ -23,7 +23,8 @@ def judged(table: str, clean: DataFrame, published: dict[str, DataFrame]) -> Dat
     """
     key = W.PRIMARY_KEYS[table]
     rows = clean.groupBy(*clean.columns).agg(F.count(F.lit(1)).alias("copies"))
-    shared = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_key is not null and _n > 1")
+    # Counted by their copies, so that this side needs the same columns as the join's other side and shares its shuffle.
+    shared = rows.groupBy(F.col(key).alias("_key")).agg(F.count_if(F.col("copies") > 0).alias("_n")).where("_key is not null and _n > 1")
     rows = rows.join(shared.select("_key"), F.col(key) == F.col("_key"), "left")
     reasons = [
         F.when(F.col(key).isNull(), F.lit(f"null {key}")),

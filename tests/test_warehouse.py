@@ -110,3 +110,21 @@ def test_published_tables_of_dirty_data_pass_all_checks(spark):
     cat = catalog_for(spark, d)
     model = {n: cat.read(f"model_{n}").withColumnsRenamed({c.raw: c.clean for c in W.SPECS[n].columns}) for n in W.PRIMARY_KEYS}
     assert W.violations(model).count() == 0
+
+
+def test_finding_repeated_keys_shares_the_shuffle_of_the_rows(spark):
+    import uuid
+
+    from mercado.operators.valid_model import judged
+
+    folder = f"{shared_root(spark)}/test-judged-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1, "Tea"), (1, "Bread"), (2, "Milk"), (2, "Milk")], "category_id int, category_name string").write.parquet(folder)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = judged("categories", spark.read.parquet(folder).where("category_id is not null"), {})
+        assert "ReusedExchange" in rows._jdf.queryExecution().executedPlan().toString()
+        assert {(r.category_name, r.copies, tuple(r.reasons)) for r in rows.collect()} == {
+            ("Tea", 1, ("repeated category_id",)), ("Bread", 1, ("repeated category_id",)), ("Milk", 2, ())
+        }
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
