@@ -22,18 +22,15 @@ def apply_batch(batch: DataFrame, batch_id: int, catalog: Catalog, raw_products:
     done = catalog.mark(f"{name}.batch")
     if done is not None and batch_id <= int(done):
         return
-    batch = batch.persist()
-    try:
-        catalog.replace_tables(
-            {},
-            append={
-                f"{name}_clean_sales": S.clean_sales(batch),
-                f"{name}_bad_sales": S.bad_sales(batch, raw_products),
-            },
-            marks={f"{name}.batch": str(batch_id)},
-        )
-    finally:
-        batch.unpersist()
+    # Both tables read the batch's files: a cached batch would be several times their size.
+    catalog.replace_tables(
+        {},
+        append={
+            f"{name}_clean_sales": S.clean_sales(batch),
+            f"{name}_bad_sales": S.bad_sales(batch, raw_products),
+        },
+        marks={f"{name}.batch": str(batch_id)},
+    )
 
 
 def run_stage_stream(

@@ -5,6 +5,7 @@ import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercado.operators import monitor as M
@@ -120,3 +121,14 @@ def test_stage_stream_equals_batch_staging_after_restart(spark):
     bad = cat.read("stream_stage_bad_sales")
     want_bad = S.bad_sales(raw, products)
     assert bad.exceptAll(want_bad).count() == 0 and want_bad.exceptAll(bad).count() == 0
+
+
+def test_staging_a_batch_does_not_cache_it(spark, monkeypatch):
+    from mercado.streaming.stage_stream import apply_batch
+
+    batch = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in S.SALES.raw_columns])
+    products = spark.createDataFrame([["1"] * len(S.PRODUCTS.raw_columns)], list(S.PRODUCTS.raw_columns))
+    monkeypatch.setattr(type(batch), "persist", lambda *_: pytest.fail("the batch is cached"))
+    catalog = _catalog(spark, "stage-uncached")
+    apply_batch(batch, 0, catalog, products)
+    assert (catalog.read("stream_stage_clean_sales").count(), catalog.read("stream_stage_bad_sales").count()) == (3, 2)
