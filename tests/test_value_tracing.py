@@ -28,6 +28,14 @@ def test_fates_of_single_values(spark):
     assert len(empty) == 4 and all(tuple(r)[1:] == (0, 0, 0, 0, 0) for r in empty)
 
 
+def test_rules_run_once_per_row(spark):
+    raw = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in S.CITIES.raw_columns])
+    counts = S.fate_counts(S.value_fates(raw, raw.select("CountryID"), S.CITIES), S.CITIES)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    # Each number column is typed in one place, and below the step that unfolds the rows.
+    assert plan.count("try_cast") == 3 and plan.index("Generate") < plan.index("try_cast")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_counts_agree_with_the_staged_tables(spark, scale):
     d = data_dir(scale)
