@@ -30,7 +30,8 @@ def sales_cube(sales: DataFrame, products: DataFrame, countries: DataFrame) -> D
 
     ``sales`` are priced feature sales, ``products`` has one row per product and
     ``countries`` one per customer. Sales are first summed per customer within
-    the finest groups, so the eight groupings work on those sums.
+    the finest groups. All sums of a customer then stay in one task, which counts
+    the customer once in each group, so that no later step handles customers.
     """
     finest = (
         sales.join(products.select(F.col("product_id").alias("ProductID"), "category_id"), "ProductID", "left")
@@ -43,9 +44,24 @@ def sales_cube(sales: DataFrame, products: DataFrame, countries: DataFrame) -> D
             F.sum(F.col(TARGET).cast("decimal(38,10)")).alias("revenue"),
         )
     )
-    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in ("n_sales", "units", "revenue")}
-    return finest.cube(*DIMENSIONS).agg(
-        *[(F.grouping(c) == 1).alias(flag) for c, flag in DIMENSIONS.items()],
+    sums = ("n_sales", "units", "revenue")
+
+    def kept_or_summed(table: DataFrame, *dimensions: str) -> DataFrame:
+        """Each row once for every way to keep or sum over ``dimensions``."""
+        for c in dimensions:
+            ways = [F.struct(F.col(c).alias(c), F.lit(False).alias(DIMENSIONS[c])), F.struct(F.lit(None).cast(table.schema[c].dataType).alias(c), F.lit(True).alias(DIMENSIONS[c]))]
+            table = table.select(*[x for x in table.columns if x != c], F.inline(F.array(*ways)))
+        return table
+
+    flags = ["all_months", "all_categories"]
+    customers = (
+        kept_or_summed(finest.repartition("CustomerID"), "month", "category_id")
+        .groupBy("CustomerID", *DIMENSIONS, *flags).agg(*[F.sum(c).alias(c) for c in sums])
+    )
+    # A customer has one country, so buyers add up over countries.
+    placed = customers.groupBy(*DIMENSIONS, *flags).agg(*[F.sum(c).alias(c) for c in sums], F.count("CustomerID").alias("buyers"))
+    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in sums}
+    return kept_or_summed(placed, "country_id").groupBy(*DIMENSIONS, *DIMENSIONS.values()).agg(
         total["n_sales"].alias("n_sales"), total["units"].alias("units"), total["revenue"].cast("double").alias("revenue"),
-        F.count_distinct("CustomerID").alias("buyers"),
+        F.sum("buyers").alias("buyers"),
     )

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercado.functions.sizing import keep_tasks_small
 from mercado.operators import cube as CU
 from mercado.operators import features as FE
 from mercado.operators import price_model as PM
@@ -18,6 +19,7 @@ from mercado.plans.history import stored_history
 from mercado.plans.inputs import as_feature_sales, clean, cleans, feature_sales, with_clean
 from mercado.sources.catalog import catalog_for, new_version
 from mercado.sources.csv_io import write_csv
+from mercado.sources.tables import read_table
 
 
 def attach_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +143,7 @@ def build_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, net revenue and buyers by month, category and country, with all subtotals."""
+    keep_tasks_small(read_table(spark, data_dir, "raw_sales"))
     products, customers, cities = cleans(spark, data_dir, "products", "customers", "cities")
     return CU.sales_cube(_priced(spark, data_dir), products, CU.customer_countries(customers, cities)).select(
         "month", "category_id", "country_id", "all_months", "all_categories", "all_countries", "n_sales", "units", "revenue", "buyers"

@@ -31,7 +31,10 @@ def test_unclear_links_are_null_and_subtotals_add_up(spark):
         "CustomerID int, ProductID int, SalesDate timestamp_ntz, Quantity int, TotalPriceCalculated double",
     )
     products = spark.createDataFrame([(5, 1)], "product_id int, category_id int")
-    rows = C.sales_cube(sales, products, countries).collect()
+    cube = C.sales_cube(sales, products, countries)
+    # Rows with customers are not multiplied by all eight groupings.
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    rows = cube.collect()
     grand = next(r for r in rows if r.all_months and r.all_categories and r.all_countries)
     assert (grand.n_sales, grand.units, grand.revenue, grand.buyers) == (4, 3, 6.0, 3)
     ways = {(r.all_months, r.all_categories, r.all_countries) for r in rows}
