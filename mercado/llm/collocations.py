@@ -1,13 +1,17 @@
 """Phrases whose words keep company more often than chance would have it.
 
-Counting every phrase of a large corpus at once would take a table as large as
-the corpus. Two passes avoid that. In the first, phrases are dealt out by their
-hashes, and each share keeps a Misra-Gries summary: a fixed number of counters,
-from which the smallest count is taken off all round whenever they run out.
-With more counters than the share's phrases divided by the threshold, less than
-the threshold is ever taken off, so no frequent phrase is lost. What survives
-goes into a bitmap of fixed size, and the second pass counts exactly, in Spark,
-the phrases that the bitmap lets through.
+Phrases are counted by their hashes: each piece of text hands on what it holds
+of every phrase once, dealt out into shares of bounded size. A share first keeps
+a Misra-Gries summary: a fixed number of counters, from which the smallest count
+is taken off all round whenever they run out. With more counters than the
+share's phrases divided by the threshold, less than the threshold is ever taken
+off, so no frequent phrase is lost. Only what survives is then counted exactly.
+
+Hashes have to be spelled out again. So that not every task spells every
+frequent phrase, each text has a rank, which half as many texts reach with every
+step, and only the texts of the highest rank that hold a phrase spell it: one or
+two on average, however common the phrase is. A Bloom filter of fixed size tells
+them which phrases those are.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions.sizing import partitions_for
@@ -24,13 +28,17 @@ from mercado.llm.text import LOWER, mix, pieces, ranges, running_sums, span_hash
 
 LONGEST = 5
 #: Text of one piece, whose phrases are counted together.
-PIECE = 4 << 20
+PIECE = 2 << 20
 #: Text whose phrases make one share on average.
-SHARE_BYTES = 8 << 20
+SHARE_BYTES = 4 << 20
 #: Counters for each one that the guarantee needs; more of them let fewer rare phrases through.
 SPARE = 16
+#: The last bits of a phrase's hash, which hold the rank of the text it stands in.
+RANK_BITS = 4
 FILTER_BITS = 1 << 27
-#: Phrases that a task counts before it passes them on.
+#: Bits of the filter that stand for one phrase.
+PROBES = 6
+#: Phrases that a task remembers to have spelled out.
 TALLIED = 1 << 20
 BLOCK_BITS = 1 << 15  # of one value of bitmap_construct_agg
 
@@ -40,6 +48,17 @@ WORD = ~BREAK
 WORD[[9, 32]] = False
 
 
+def _ranks(texts: np.ndarray) -> np.ndarray:
+    """A rank for each text's hash: one text in two has rank 0, one in four rank 1, and so on."""
+    texts = texts | np.uint64(1 << (1 << RANK_BITS) - 1)
+    return np.bitwise_count((texts & -texts) - np.uint64(1)).astype(np.uint64)
+
+
+def _phrase(keys: np.ndarray) -> np.ndarray:
+    """The part of a key that is the same in all texts."""
+    return keys >> np.uint64(RANK_BITS)
+
+
 class Phrases:
     """The words of a batch of texts, one space after each, and the phrases they form."""
 
@@ -56,13 +75,19 @@ class Phrases:
         self.sums = running_sums(self.data)
         lang, at = text_bytes(batch.column("lang"))
         self.lang = span_hashes(lang, at[:-1], at[1:], 1)
+        at = np.append(0, self.ends)[np.searchsorted(self.row, np.arange(batch.num_rows + 1))]
+        self.rank = _ranks(sum_hashes(self.sums, at[:-1], at[1:]))
 
     def of(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all phrases of ``size`` words, the language included, and their first words."""
+        """Keys of all phrases of ``size`` words, and their first words.
+
+        A key is a hash of phrase and language that ends in the rank of the text.
+        """
         n = max(len(self.part) - size + 1, 0)
         first = np.flatnonzero(self.part[:n] == self.part[size - 1 :])
         spelled = sum_hashes(self.sums, self.starts[first], self.ends[first + size - 1] - 1)
-        return mix(spelled ^ self.lang[self.row[first]]), first
+        row = self.row[first]
+        return _phrase(mix(spelled ^ self.lang[row])) << np.uint64(RANK_BITS) | self.rank[row], first
 
     def spelled(self, first: np.ndarray, size: int) -> pa.Array:
         starts, ends = self.starts[first], self.ends[first + size - 1] - 1
@@ -88,7 +113,7 @@ class Summary:
 
     def __init__(self, capacity: int):
         self.capacity, self.lost = capacity, 0
-        self.keys, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.keys, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -113,60 +138,88 @@ class Summary:
         return self.keys[self.counts + self.lost >= threshold]
 
 
-def _place(share: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """The bit of the filter that stands for a hash."""
-    return (mix(share.astype(np.uint64) << np.uint64(32) | key) % np.uint64(FILTER_BITS)).astype(np.int64)
+def _last(keys: np.ndarray) -> np.ndarray:
+    """Where each phrase's key of the highest rank stands in ``keys``, which are in order."""
+    return np.flatnonzero(np.append(_phrase(keys[1:]) != _phrase(keys[:-1]), True)[: len(keys)])
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Keys in order as their differences, the bytes of equal weight side by side: most are zero and compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _dealt(hashes: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray]:
-    return (hashes >> np.uint64(32)) % np.uint64(shares), hashes & np.uint64(0xFFFFFFFF)
+def _unpacked(held: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1))
 
 
-def survivors(texts: DataFrame, threshold: int, shares: int) -> DataFrame:
-    """The filter bits (``place``) of all phrases that may occur ``threshold`` times in their language."""
+def _frequent(held: list[tuple[np.ndarray, np.ndarray]], threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and exact counts of the phrases that a share holds ``threshold`` times or more."""
+    summary = Summary(SPARE * (sum(int(n.sum()) for _, n in held) // threshold + 1))
+    for keys, n in held:
+        summary.add(_phrase(keys), n)
+    likely = np.append(summary.frequent(threshold), np.uint64(2**64 - 1))  # larger than any phrase
+    through = [likely[np.searchsorted(likely, _phrase(keys))] == _phrase(keys) for keys, _ in held]
+    keys, n = (np.concatenate([part[i][t] for part, t in zip(held, through)]) for i in (0, 1))
+    by = np.argsort(keys)
+    last = _last(keys[by])
+    n = np.diff(np.cumsum(n[by], dtype=np.int64)[last], prepend=0)
+    return keys[by][last][n >= threshold], n[n >= threshold]
+
+
+def exact_counts(texts: DataFrame, threshold: int) -> DataFrame:
+    """(key, n) of all phrases that occur ``threshold`` times in their language, with the highest rank of a text that has them."""
+    shares = partitions_for(texts, SHARE_BYTES)
+    starts = np.array([(i << 64) // shares for i in range(shares)], np.uint64) & ~np.uint64((1 << RANK_BITS) - 1)
 
     def count(batches):
         for piece in pieces(batches, limit=PIECE):
             phrases = Phrases(piece)
-            for size in range(1, LONGEST + 1):
-                hashes, n = _counted(phrases.of(size)[0])
-                share, key = _dealt(hashes, shares)
-                by = np.argsort(share, kind="stable")
-                share, key, n = share[by], key[by].astype(np.uint32), n[by].astype(np.uint32)
-                first = np.flatnonzero(np.concatenate([[True], share[1:] != share[:-1]])) if len(share) else []
-                ends = [*first[1:], len(share)]
-                mass = [int(n[a:b].sum()) for a, b in zip(first, ends)]
-                packed = [[x[a:b].tobytes() for a, b in zip(first, ends)] for x in (key, n)]
-                nothing = [None] * len(mass)
-                yield pa.record_batch({  # what a share holds in all comes before its phrases
-                    "share": np.tile(share[first].astype(np.int64), 2) if mass else pa.array([], pa.int64()),
-                    "mass": pa.array(mass + nothing, pa.int64()),
-                    "keys": pa.array(nothing + packed[0], pa.binary()),
-                    "counts": pa.array(nothing + packed[1], pa.binary()),
-                })
-
-    def summarise(batches):
-        share, mass, summary = None, 0, None
+            keys = np.concatenate([phrases.of(size)[0] for size in range(1, LONGEST + 1)])
+            del phrases
+            keys.sort()
+            last = _last(keys)
+            keys, n = keys[last], np.diff(last, prepend=-1).astype(np.uint32)
+            ends = np.append(np.searchsorted(keys, starts), len(keys))
+            held = [(i, a, b) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b]
+            yield pa.record_batch({
+                "share": pa.array([i for i, _, _ in held], pa.int64()),
+                "keys": pa.array([_packed(keys[a:b]) for _, a, b in held], pa.binary()),
+                "counts": pa.array([n[a:b].tobytes() for _, a, b in held], pa.binary()),
+            })
+
+    def add_up(batches):
+        share, held = None, []
 
         def found():
-            places = _place(np.full(1, share), summary.frequent(threshold).astype(np.uint64)) if summary else []
-            return pa.record_batch({"place": pa.array(places, pa.int64())})
+            keys, n = _frequent(held, threshold) if held else ([], [])
+            return pa.record_batch({"key": pa.array(np.asarray(keys, np.uint64).view(np.int64)), "n": pa.array(n, pa.int64())})
 
         for batch in batches:
-            for of, held, keys, counts in zip(*[batch.column(c).to_pylist() for c in ("share", "mass", "keys", "counts")]):
-                if of != share:
+            for of, keys, counts in zip(*[batch.column(c) for c in ("share", "keys", "counts")]):
+                if of.as_py() != share:
                     yield found()
-                    share, mass, summary = of, 0, None
-                if keys is None:
-                    mass += held
-                    continue
-                summary = summary or Summary(SPARE * (mass // threshold + 1))
-                summary.add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
+                    share, held = of.as_py(), []
+                held.append((_unpacked(keys.as_py()), np.frombuffer(counts.as_py(), np.uint32)))
         yield found()
 
-    counts = map_texts(texts, count, "share long, mass long, keys binary, counts binary")
-    together = counts.repartition(shares, "share").sortWithinPartitions("share", F.col("mass").isNull())
-    return map_texts(together, summarise, "place long")
+    counts = map_texts(texts, count, "share long, keys binary, counts binary")
+    return map_texts(counts.repartition(shares, "share").sortWithinPartitions("share"), add_up, "key long, n long")
+
+
+def _places(key: Column) -> Column:
+    """The bits of the filter that stand for a key."""
+    high, low = F.shiftrightunsigned(key, 32), key.bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.array(*[(high + low * i) % FILTER_BITS for i in range(1, PROBES + 1)])
+
+
+def _let_through(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys the filter may hold."""
+    at = np.arange(len(keys))
+    for i in range(1, PROBES + 1):
+        high, low = keys[at] >> np.uint64(32), keys[at] & np.uint64(0xFFFFFFFF)
+        place = (high + low * np.uint64(i)) % np.uint64(FILTER_BITS)
+        at = at[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    return at
 
 
 def bitmap(places: DataFrame) -> np.ndarray:
@@ -181,58 +234,32 @@ def bitmap(places: DataFrame) -> np.ndarray:
     return bits.reshape(-1)
 
 
-class Tally:
-    """Counts of phrases over the pieces of a task, each spelled out once."""
-
-    def __init__(self):
-        self.keys, self.slots, self.n = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-        self.langs, self.phrases = [pa.array([], pa.string())], [pa.array([], pa.string())]
-
-    def add(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Count different ``keys``, and return where those stand that are new; ``name`` must follow for them."""
-        at = np.searchsorted(self.keys, keys)
-        known = np.zeros(len(keys), bool)
-        inside = at < len(self.keys)
-        known[inside] = self.keys[at[inside]] == keys[inside]
-        self.n[self.slots[at[known]]] += n[known]
-        fresh = np.flatnonzero(~known)
-        self.slots = np.insert(self.slots, at[fresh], np.arange(len(fresh)) + len(self.n))
-        self.keys = np.insert(self.keys, at[fresh], keys[fresh])
-        self.n = np.concatenate([self.n, n[fresh]])
-        return fresh
-
-    def name(self, langs: pa.Array, phrases: pa.Array) -> None:
-        self.langs.append(langs)
-        self.phrases.append(phrases)
-
-    def batch(self) -> pa.RecordBatch:
-        return pa.record_batch({"lang": pa.concat_arrays(self.langs), "phrase": pa.concat_arrays(self.phrases), "n": pa.array(self.n)})
+def spelled_out(texts: DataFrame, likely: Broadcast) -> DataFrame:
+    """(key, lang, phrase, words): the phrases that ``likely`` has, and with the empty phrase the number of words."""
 
-
-def exact_counts(texts: DataFrame, threshold: int, shares: int, likely: Broadcast) -> DataFrame:
-    """(lang, phrase, n) of all phrases that occur ``threshold`` times; the empty phrase counts all words."""
-
-    def count(batches):
-        tally = Tally()
+    def spell(batches):
+        done = np.empty(0, np.uint64)
         for piece in pieces(batches, limit=PIECE):
             phrases, lang = Phrases(piece), piece.column("lang")
-            held = np.bincount(phrases.row, minlength=piece.num_rows)
-            yield pa.record_batch({"lang": lang, "phrase": pa.array([""] * len(lang)), "n": pa.array(held, pa.int64())})
+            words = pa.table({"lang": lang, "n": np.bincount(phrases.row, minlength=piece.num_rows)})
+            words = words.group_by("lang").aggregate([("n", "sum")]).combine_chunks()
+            yield from pa.table({
+                "key": pa.nulls(len(words), pa.int64()), "lang": words["lang"],
+                "phrase": pa.array([""] * len(words)), "words": words["n_sum"].cast(pa.int64()),
+            }).to_batches()
             for size in range(1, LONGEST + 1):
-                hashes, first = phrases.of(size)
-                place = _place(*_dealt(hashes, shares))
-                through = (likely.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                keys, at, n = np.unique(hashes[through], return_index=True, return_counts=True)
-                first = first[through][at]
-                fresh = tally.add(keys, n)
-                tally.name(lang.take(pa.array(phrases.row[first[fresh]])), phrases.spelled(first[fresh], size))
-            if len(tally.keys) > TALLIED:
-                yield tally.batch()
-                tally = Tally()
-        yield tally.batch()
-
-    found = map_texts(texts, count, "lang string, phrase string, n long")
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= threshold) | (F.col("phrase") == ""))
+                keys, first = phrases.of(size)
+                at = _let_through(likely.value, keys)
+                keys, one = np.unique(keys[at], return_index=True)
+                new = ~np.isin(keys, done)
+                keys, first = keys[new], first[at[one[new]]]
+                done = np.append(done, keys) if len(done) < TALLIED else keys
+                yield pa.record_batch({
+                    "key": pa.array(keys.view(np.int64)), "lang": lang.take(pa.array(phrases.row[first])),
+                    "phrase": phrases.spelled(first, size), "words": pa.nulls(len(keys), pa.int64()),
+                })
+
+    return map_texts(texts, spell, "key long, lang string, phrase string, words long")
 
 
 def frequent_phrases(docs: DataFrame, threshold: int = 100) -> DataFrame:
@@ -244,9 +271,10 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100) -> DataFrame:
     rows that repeat count each time, and no rows give no phrases.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    shares = partitions_for(texts, SHARE_BYTES)
-    likely = docs.sparkSession.sparkContext.broadcast(bitmap(survivors(texts, threshold, shares)))
-    return stored(exact_counts(texts, threshold, shares, likely), "phrases")
+    counts = stored(exact_counts(texts, threshold), "phrase-counts")
+    likely = docs.sparkSession.sparkContext.broadcast(bitmap(counts.select(F.explode(_places(F.col("key"))).alias("place"))))
+    named = spelled_out(texts, likely).join(counts, "key", "left").groupBy("lang", "phrase")
+    return stored(named.agg(F.coalesce(F.sum("words"), F.max("n")).alias("n")).where("n is not null"), "phrases")
 
 
 def scored(phrases: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ def test_phrases_match_counting_everything(spark, rows, spare, monkeypatch):
     assert C.collocations(table.limit(0)).count() == 0
 
 
+def test_few_texts_spell_a_phrase(spark, monkeypatch):
+    passes, run = [], C.map_texts
+    monkeypatch.setattr(C, "map_texts", lambda *args: passes.append(run(*args)) or passes[-1])
+    common = " ".join(f"w{i} w{i + 1}" for i in range(200))
+    table = spark.createDataFrame([(f"{common} t{i}", "en") for i in range(120)], "text string, lang string").repartition(24)
+    found = C.frequent_phrases(table).count()
+    assert found > 1500 and passes[-1].count() < 6 * found
+
+
 def test_summaries_keep_what_is_frequent():
     rng = np.random.default_rng(2)
     keys = np.concatenate([rng.zipf(1.3, 20_000) % 5000, np.full(100, 7_000)]).astype(np.uint32)
