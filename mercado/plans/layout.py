@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from mercado.functions.sizing import partitions_for
 from mercado.operators import analytics as A
 from mercado.operators import monitor as M
 from mercado.plans.history import HISTORY, stored_history
@@ -21,21 +23,35 @@ COPIES = {"sales_by_product_seller": BY_SELLER, "sales_by_product_customer": BY_
 LOOKUP_IDS = (103, 179, 161, 47, 280)
 
 
-def _copies(sales: DataFrame, partitions: int | None = None) -> dict[str, DataFrame]:
-    return {name: clustered(sales, list(keys), partitions, "sales_id") for name, keys in COPIES.items()}
+def _write_copies(
+    catalog: Catalog, sales: DataFrame, partitions: int | None = None
+) -> dict[str, tuple[list[str], T.StructType]]:
+    """Write ``sales`` once per copy into folders that no reader sees yet; each copy's folders and columns.
+
+    Each sale is repeated for the second copy after it is read, so that one
+    sampling pass, one shuffle and one write serve both copies.
+    """
+    if sales.isEmpty():
+        return {name: ([], sales.schema) for name in COPIES}
+    n = len(COPIES) * (partitions or partitions_for(sales))
+    repeated = sales.withColumn("copy", F.explode(F.array(*[F.lit(i) for i in range(len(COPIES))])))
+    second = F.when(F.col("copy") == 0, F.col(BY_SELLER[1])).otherwise(F.col(BY_CUSTOMER[1]))
+    path = catalog.stage(clustered(repeated, ["copy", "product_id", second], n, "sales_id"), "sales_by_product", "copy")
+    return {name: ([f"{path}/copy={i}"], sales.schema) for i, name in enumerate(COPIES)}
 
 
 def cluster_sales_layout(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Write the clean sales clustered by (product, seller) and by (product, customer).
 
     The raw text is typed once into the stored history; both copies are
-    range-partitioned from that Parquet copy (range sampling reads it again,
-    cheaply) and committed together. Returns the (product, seller) copy.
+    range-partitioned from that Parquet copy in one pass (range sampling reads
+    it again, cheaply) and committed together. Returns the (product, seller) copy.
     """
     catalog = catalog_for(spark, data_dir)
-    copies = _copies(stored_history(spark, data_dir, catalog), partitions)
-    written = catalog.replace_tables(copies, marks={"clustered": catalog.mark(HISTORY)})
-    return catalog.read_written(written, "sales_by_product_seller", copies["sales_by_product_seller"])
+    written = _write_copies(catalog, stored_history(spark, data_dir, catalog), partitions)
+    catalog.commit(replace=written, marks={"clustered": catalog.mark(HISTORY)})
+    folders, schema = written["sales_by_product_seller"]
+    return catalog.read("sales_by_product_seller", {"sales_by_product_seller": (folders, schema.json())})
 
 
 def clustered_copies(spark: SparkSession, data_dir: str, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
@@ -65,9 +81,11 @@ def update_clustered_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     clustered_copies(spark, data_dir, catalog)
     history = stored_history(spark, data_dir, catalog)
     new = catalog.replace_table("added_sales", M.append_sales(history, sale_inserts(spark, data_dir), NOW))
-    snapshot, tables = catalog.snapshot(), {}
-    for name, added in _copies(new).items():
-        tables[f"current_{name}"] = (snapshot[name][0] + [catalog.stage(added, name)], added.schema)
+    snapshot = catalog.snapshot()
+    tables = {
+        f"current_{name}": (snapshot[name][0] + added, schema)
+        for name, (added, schema) in _write_copies(catalog, new).items()
+    }
     catalog.commit(replace=tables)
     by_seller, by_customer = (catalog.read(name) for name in tables)
     touched = new.groupBy("product_id").agg(F.count("*").alias("n_new"))

@@ -9,13 +9,13 @@ only the row groups that can hold it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from mercado.functions.sizing import partitions_for
 
 
 def clustered(
-    df: DataFrame, keys: list[str], partitions: int | None = None, split_by: str | None = None
+    df: DataFrame, keys: list[str | Column], partitions: int | None = None, split_by: str | None = None
 ) -> DataFrame:
     """Range-partition and sort by ``keys``; ``split_by`` (a unique column) is added as the
     last range key so that even one very frequent key combination can span several files."""

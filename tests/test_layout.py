@@ -1,9 +1,12 @@
+import uuid
+
 import pytest
 
+from mercado.operators.staging import SALES
 from mercado.plans import layout as P
 from mercado.plans.inputs import clean
 from mercado.plans.monitor import append_sales
-from mercado.sources.catalog import catalog_for
+from mercado.sources.catalog import catalog_for, shared_root
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -39,3 +42,34 @@ def test_copies_keep_their_files_and_hold_all_sales(spark):
         assert after[f"current_{name}"][0][:-1] == before[name][0]
         assert sorted(map(str, catalog.read(f"current_{name}").collect())) == want
         assert catalog.read(name).count() == clean(spark, d, "sales").count()
+
+
+def _sales_folder(spark, rows):
+    """A data folder whose raw sales are ``rows`` of (sale, seller, customer, product, quantity)."""
+    folder = f"{shared_root(spark)}/test-layout-{uuid.uuid4().hex[:8]}"
+    schema = ", ".join(f"{c} string" for c in SALES.raw_columns)
+    spark.createDataFrame([(*r, None, None, None, None) for r in rows], schema).write.parquet(f"{folder}/raw_sales.parquet")
+    return folder
+
+
+def test_both_copies_come_from_one_write_in_their_own_order(spark):
+    # Made-up sales: a repeated row, a missing seller, and products out of order.
+    rows = [("5", "2", "1", "9", "1"), ("4", None, "3", "7", "2"), ("3", "1", "4", "7", "1"), ("3", "1", "4", "7", "1"), ("1", "3", "2", "7", None)]
+    d = _sales_folder(spark, rows)
+    P.cluster_sales_layout(spark, d, partitions=1)
+    catalog = catalog_for(spark, d)
+    stored = catalog.snapshot()
+    assert len({path.rsplit("/", 1)[0] for name in P.COPIES for path in stored[name][0]}) == 1
+    want = sorted(map(str, clean(spark, d, "sales").collect()))
+    for name, (_, second) in P.COPIES.items():
+        assert sorted(map(str, catalog.read(name).collect())) == want
+        stored_rows = catalog.read(name).select("*", "_metadata.file_path").collect()
+        for file in {r.file_path for r in stored_rows}:
+            keys = [(r.product_id, r[second] is not None, r[second] or 0, r.sales_id) for r in stored_rows if r.file_path == file]
+            assert keys == sorted(keys)
+
+
+def test_copies_of_no_sales_are_empty(spark):
+    d = _sales_folder(spark, [("1", "1", None, "7", "1")])
+    assert P.cluster_sales_layout(spark, d).count() == 0
+    assert P.lookup_products_clustered(spark, d, [7]).count() == 0
