update_clustered_copies: count a product's sales while counting its buyers

Symptom: Answering for the products with new sales read the updated (product, seller) copy twice, once only to count rows.
Evidence: On 4 million raw sales the query read 36.0 million rows; its plan scanned the same copy for the row counts and again for the best sellers.
Fix: The aggregation that counts a product's buyers now also counts its sales, so each updated copy is read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 1127 s, shuffle 4.61 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 4.35 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 5795 -> 5530 s, shuffle 26.79 -> 27.28 GB, spill 18.75 -> 18.31 GB, read 44.55 -> 26.08 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1314 -> 1167 s, shuffle 4.50 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 4.29 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -488,8 +488,10 @@ def best_sellers(sales: DataFrame) -> DataFrame:
 
 
 def buyers(sales: DataFrame) -> DataFrame:
-    """For every product in ``sales``, how many customers bought it."""
-    return sales.groupBy("product_id").agg(F.count_distinct("customer_id").alias("unique_customers"))
+    """For every product in ``sales``, how many customers bought it, and in how many sales."""
+    return sales.groupBy("product_id").agg(
+        F.count_distinct("customer_id").alias("unique_customers"), F.count("*").alias("n_sales")
+    )
 
 
 def lookup_products(by_seller: DataFrame, by_customer: DataFrame, product_ids: list[int]) -> DataFrame:

@@ -89,12 +89,11 @@ def update_clustered_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.commit(replace=tables)
     by_seller, by_customer = (catalog.read(name) for name in tables)
     touched = new.groupBy("product_id").agg(F.count("*").alias("n_new"))
-    rows = by_seller.join(touched, "product_id", "left_semi").groupBy("product_id").agg(F.count("*").alias("n_rows"))
     return (
-        touched.join(rows, "product_id")
+        touched
         .join(A.best_sellers(by_seller.join(touched, "product_id", "left_semi")), "product_id")
         .join(A.buyers(by_customer.join(touched, "product_id", "left_semi")), "product_id")
-        .select("product_id", "n_new", "n_rows", "salesperson_id", "best_qty", "unique_customers")
+        .select("product_id", "n_new", F.col("n_sales").alias("n_rows"), "salesperson_id", "best_qty", "unique_customers")
     )
 
 

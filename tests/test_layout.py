@@ -73,3 +73,16 @@ def test_copies_of_no_sales_are_empty(spark):
     d = _sales_folder(spark, [("1", "1", None, "7", "1")])
     assert P.cluster_sales_layout(spark, d).count() == 0
     assert P.lookup_products_clustered(spark, d, [7]).count() == 0
+
+
+def test_the_answer_for_new_sales_reads_each_copy_once(spark):
+    # Made-up sales; the insert with id 2 was delivered twice, and product 8 is new.
+    d = _sales_folder(spark, [("1", "1", "1", "7", "5"), ("2", None, "1", "7", "6"), ("2", None, "1", "7", "6"), ("3", "1", "4", "9", "1")])
+    new = [(1, 1, 1, 7, 8), (2, 3, 2, 8, None), (2, 3, 2, 8, None)]
+    spark.createDataFrame(new, "insert_id bigint, salesperson_id int, customer_id int, product_id int, quantity int").selectExpr(
+        "*", "0.0 AS discount", "1.0 AS total_price", "timestamp_ntz'2024-01-01' AS arrived_at", "'T' AS transaction_number"
+    ).write.parquet(f"{d}/sale_inserts.parquet")
+    answer = P.update_clustered_copies(spark, d)
+    # An updated copy is a table of two folders: the stored rows and the new ones.
+    assert answer._jdf.queryExecution().executedPlan().toString().count("(2 paths)") == len(P.COPIES)
+    assert sorted(map(tuple, answer.collect())) == [(7, 1, 4, 1, 13, 1), (8, 1, 1, 3, None, 1)]
