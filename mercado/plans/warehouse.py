@@ -9,12 +9,14 @@ previous model or the new one, never a mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from mercado.functions.sizing import keep_tasks_small
 from mercado.operators import warehouse as W
 from mercado.operators.staging import SPECS
-from mercado.operators.valid_model import judged
+from mercado.operators.valid_model import judged, judged_alone, key_counts
 from mercado.plans.inputs import clean, with_clean
 from mercado.sources.catalog import catalog_for
 
@@ -73,33 +75,61 @@ def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, tables, catalog)
 
 
+def _write_judged(table: str, rows: DataFrame, catalog) -> tuple[dict[str, Row], dict[str, T.StructType]]:
+    """Store judged rows in one folder per kind: published, rejected, or undecided if they have no reasons yet.
+
+    Returns each stored kind's folder, n and copies, and each kind's columns.
+    """
+    names = {c.clean: c.raw for c in SPECS[table].columns}
+    typed = [F.col(c).try_cast(W.MODEL_TYPES.get((table, c), rows.schema[c].dataType)).alias(n) for c, n in names.items()]
+    kind = F.when(F.col("reasons").isNull(), "undecided").when(F.size("reasons") == 0, "published").otherwise("rejected")
+    model = rows.withColumn("kind", kind).select(
+        *typed, F.when(F.col("kind") != "published", F.struct(*names)).alias("row"), "copies", "reasons", "kind"
+    )
+    path = catalog.stage(model, f"valid_{table}", partition_by="kind")
+    held = catalog.spark.read.schema(model.select("copies", "kind").schema).parquet(path)
+    found = held.groupBy("kind").agg(F.count("*").alias("n"), F.sum("copies").alias("copies"))
+    found = found.withColumn("folder", F.concat(F.lit(f"{path}/kind="), "kind")).collect()
+    aside = model.select("row", "copies", "reasons").schema
+    columns = {"published": model.select(*names.values()).schema, "rejected": aside, "undecided": aside}
+    return {r.kind: r for r in found}, columns
+
+
 def publish_valid(spark: SparkSession, tables: dict[str, DataFrame], catalog) -> DataFrame:
     """Publish the valid rows of ``tables`` and store the others with their reasons.
 
     Parents come before children, so a rejected city takes its customers and
-    their sales with it. Each table is written once, valid and rejected rows in
-    folders of their own: ``model_<table>`` and ``rejected_<table>`` (row, copies,
-    reasons). Returns table, rows, repeats, rejected, published.
+    their sales with it. Rows with a key of their own, normally almost all, are
+    judged where they are read; only the others are set apart, shuffled and
+    compared. Valid and rejected rows have folders of their own: ``model_<table>`` and
+    ``rejected_<table>`` (row, copies, reasons). Returns table, rows, repeats,
+    rejected, published.
     """
+    # Rows are sorted by kind in the tasks that read them, which must not grow with the files.
+    keep_tasks_small(*tables.values())
     counts, keys, commit = [], {}, {}
     for table in W.LOAD_ORDER:
-        clean = tables[table]
-        names = {c.clean: c.raw for c in SPECS[table].columns}
-        rows = judged(table, clean, keys).withColumn("valid", F.size("reasons") == 0)
-        typed = [F.col(c).try_cast(W.MODEL_TYPES.get((table, c), clean.schema[c].dataType)).alias(n) for c, n in names.items()]
-        model = rows.select(*typed, F.when(~F.col("valid"), F.struct(*clean.columns)).alias("row"), "copies", "reasons", "valid")
-        path = catalog.stage(model, f"valid_{table}", partition_by="valid")
-        shape = {True: model.select(*names.values()).schema, False: model.select("row", "copies", "reasons").schema}
-        held = spark.read.schema(model.select("copies", "valid").schema).parquet(path)
-        found = {r.valid: r for r in held.groupBy("valid").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).collect()}
-        folders = {kind: [f"{path}/valid={str(kind).lower()}"] if kind in found else [] for kind in shape}
-        commit[f"model_{table}"] = folders[True], shape[True]
-        commit[f"rejected_{table}"] = folders[False], shape[False]
-        parents = spark.read.schema(shape[True]).parquet(*folders[True]) if folders[True] else spark.createDataFrame([], shape[True])
-        key = W.PRIMARY_KEYS[table]
-        keys[table] = parents.select(F.col(names[key]).alias(key))
-        rejected, published = (found[kind].n if kind in found else 0 for kind in (False, True))
-        total = sum(r.copies for r in found.values())
+        clean, key = tables[table], W.PRIMARY_KEYS[table]
+        # Stored first, so that Spark knows their size when it plans the join with them.
+        seen = Observation()
+        totals = F.sum("n").alias("rows"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("repeated")
+        repeated = key_counts(table, clean).observe(seen, *totals).where("n > 1")
+        repeated = spark.read.schema(repeated.schema).parquet(catalog.stage(repeated, f"repeated_{table}"))
+        # Setting rows apart costs a write, which doesn't pay if most rows are set apart.
+        mostly_alone = 2 * (seen.get["repeated"] or 0) <= (seen.get["rows"] or 0)
+        rows = judged_alone(table, clean, keys, repeated) if mostly_alone else judged(table, clean, keys)
+        first, columns = _write_judged(table, rows, catalog)
+        parts = [first]
+        if "undecided" in first:
+            apart = spark.read.schema(columns["undecided"]).parquet(first.pop("undecided").folder).select("row.*")
+            parts.append(_write_judged(table, judged(table, apart, keys), catalog)[0])
+        model, rejects = ([part[kind] for part in parts if kind in part] for kind in ("published", "rejected"))
+        commit[f"model_{table}"] = [r.folder for r in model], columns["published"]
+        commit[f"rejected_{table}"] = [r.folder for r in rejects], columns["rejected"]
+        parents = catalog.read(table, {table: (commit[f"model_{table}"][0], columns["published"].json())})
+        keys[table] = parents.select(F.col(next(c.raw for c in SPECS[table].columns if c.clean == key)).alias(key))
+        rejected, published = sum(r.n for r in rejects), sum(r.n for r in model)
+        total = sum(r.copies for r in model + rejects)
         counts.append((table, total, total - rejected - published, rejected, published))
     catalog.commit(replace=commit)
     return spark.createDataFrame(counts, "table string, rows bigint, repeats bigint, rejected bigint, published bigint")

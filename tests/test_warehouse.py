@@ -128,3 +128,39 @@ def test_finding_repeated_keys_shares_the_shuffle_of_the_rows(spark):
         }
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
+    import uuid
+
+    from mercado.operators.valid_model import judged_alone, key_counts
+
+    folder = f"{shared_root(spark)}/test-alone-{uuid.uuid4().hex[:8]}"
+    # Made-up rows: two meanings of a key, a repeat, a missing key and a missing name.
+    rows = [(1, "Tea"), (1, "Bread"), (2, "Milk"), (2, "Milk"), (None, "Nuts"), (3, None), (4, "Rice")]
+    spark.createDataFrame(rows, "category_id int, category_name string").write.parquet(f"{folder}/rows")
+    clean = spark.read.parquet(f"{folder}/rows")
+    key_counts("categories", clean).where("n > 1").write.parquet(f"{folder}/repeated")
+    got = judged_alone("categories", clean, {}, spark.read.parquet(f"{folder}/repeated"))
+    assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {(r.category_id, r.category_name): r.reasons for r in got.collect()} == {
+        (1, "Tea"): None, (1, "Bread"): None, (2, "Milk"): None, (None, "Nuts"): None, (3, None): ["null category_name"], (4, "Rice"): []
+    }
+
+
+def test_missing_and_repeated_keys_among_valid_rows(spark):
+    cat, t = _fresh_catalog(spark, "keys"), _sound_tables(spark)
+    # Made-up faults: a sale without a key stored twice, a sound sale stored twice, a key with two meanings, no employees.
+    more = [(None, 4, 7), (None, 4, 7), (5, 4, 7), (5, 4, 7), (6, 4, 7), (6, 4, 99)]
+    more = spark.createDataFrame([(n, None, c, p, 1, None, None, None, None) for n, c, p in more], t["sales"].schema)
+    t["sales"], t["employees"] = t["sales"].unionByName(more), t["employees"].limit(0)
+    got = {r["table"]: tuple(r)[1:] for r in P.publish_valid(spark, t, cat).collect()}
+    assert got["employees"] == (0, 0, 0, 0) and got["sales"] == (8, 2, 4, 2)
+    rejected = {(r.row.sales_id, r.row.product_id): (r.copies, r.reasons) for r in cat.read("rejected_sales").collect()}
+    assert rejected == {
+        (None, 7): (2, ["null sales_id"]),
+        (1, 7): (1, ["unknown salesperson_id"]),
+        (6, 7): (1, ["repeated sales_id"]),
+        (6, 99): (1, ["repeated sales_id", "unknown product_id"]),
+    }
+    assert sorted(r.SalesID for r in cat.read("model_sales").collect()) == [2, 5]
